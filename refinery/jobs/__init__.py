@@ -1,0 +1,65 @@
+"""Runnable jobs: each takes a session and the folder holding the input tables.
+
+A job reads its tables as ``<data_dir>/<table>.parquet``, runs one library
+operator or plan over the whole tables, and returns a DataFrame. Jobs that
+store layers write them under a new folder of the session's shared folder
+(``spark.checkpoint.dir``) and return what they read back.
+
+Jobs are reproducible: they use one pinned run date unless the session sets
+``refinery.asOf`` (an ISO date). The library functions themselves default to
+the current date.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
+
+from refinery.plans import property_sales as P
+from refinery.session import read_table
+from refinery.sources import files
+
+# The run date the jobs use unless the session overrides it: the first
+# scheduled run of the daily pipeline.
+PINNED_RUN_DATE = "2026-06-24"
+
+RAW_TABLE = "property_sales_raw"
+LINES_TABLE = "property_sales_csv_lines"
+SNAPSHOT_TABLE = "sales_silver_snapshot"
+
+
+def run_date(spark: SparkSession) -> _dt.date:
+    return _dt.date.fromisoformat(spark.conf.get("refinery.asOf", PINNED_RUN_DATE))
+
+
+def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw property-sale records, as exported."""
+    return read_table(spark, data_dir, RAW_TABLE)
+
+
+def stripped_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records with all whitespace removed from every cell."""
+    from refinery.operators import clean
+
+    return clean.strip_whitespace(raw(spark, data_dir))
+
+
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed CSV export files, one row per line."""
+    return read_table(spark, data_dir, LINES_TABLE)
+
+
+def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver stored by an earlier run."""
+    return read_table(spark, data_dir, SNAPSHOT_TABLE)
+
+
+def stored_snapshot(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """The earlier silver written as a Parquet dataset at ``target`` and read back."""
+    snap = snapshot(spark, data_dir)
+    files.write_parquet(snap, target)
+    return files.read_parquet(spark, target, snap.schema)
+
+
+__all__ = ["P", "PINNED_RUN_DATE", "lines", "raw", "run_date", "snapshot", "stripped_raw"]

@@ -63,3 +63,131 @@ def stored_snapshot(spark: SparkSession, data_dir: str, target: str) -> DataFram
 
 
 __all__ = ["P", "PINNED_RUN_DATE", "lines", "raw", "run_date", "snapshot", "stripped_raw"]
+
+
+# -- DuckDB statements of the same results ----------------------------------------------------------
+#
+# These fragments restate the cleaning in DuckDB SQL over the input tables
+# (registered as views under their names). They are independent statements of
+# what the jobs return, used to check them.
+
+# The raw column names, in export order (as P.RAW_COLUMNS).
+_RAW = P.RAW_COLUMNS
+_WS = r"[ \t\n\x0B\f\r]+"
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+_INTEGER = r"^[+-]?[0-9]+$"
+
+
+def _q(c: str) -> str:
+    return '"' + c + '"'
+
+
+def sql_number(x: str) -> str:
+    """DuckDB: number text read as a double, else NULL."""
+    return f"(CASE WHEN regexp_matches({x}, '{_NUMBER}') THEN TRY_CAST({x} AS DOUBLE) END)"
+
+
+def sql_integer(x: str, t: str = "BIGINT") -> str:
+    """DuckDB: integer text read as ``t``, else NULL."""
+    return f"(CASE WHEN regexp_matches({x}, '{_INTEGER}') THEN TRY_CAST({x} AS {t}) END)"
+
+
+def sql_has_fraction(x: str) -> str:
+    return f"(abs(({x}) % 1) > 0 AND abs(({x}) % 1) < 1)"
+
+
+def sql_floor_to_int(x: str) -> str:
+    return f"(CASE WHEN ({x}) >= -2147483648 AND ({x}) < 2147483648 THEN CAST(floor({x}) AS INTEGER) END)"
+
+
+def sql_truncate_to_int(x: str) -> str:
+    return f"(CASE WHEN ({x}) > -2147483649 AND ({x}) < 2147483648 THEN CAST(trunc({x}) AS INTEGER) END)"
+
+
+def sql_parse_date(x: str) -> str:
+    return (f"(CASE WHEN regexp_matches({x}, '^[0-9]{{8}}T[0-9]{{6}}$') "
+            f"THEN try_strptime({x}, '%Y%m%dT%H%M%S') END)")
+
+
+def sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '{_WS}', '', 'g')"
+
+
+# Whitespace-stripped raw records.
+STRIPPED_RAW_SQL = "SELECT " + ", ".join(f"{sql_strip(_q(c))} AS {_q(c)}" for c in _RAW) + " FROM property_sales_raw"
+
+
+def silver_outcomes_sql(source: str = "property_sales_raw", keep_half_floors: bool = False) -> str:
+    """DuckDB: every raw row with its raw cells, typed values ``t_*`` and ``outcome``."""
+    gated = [c for c in _RAW if c not in P.UNGATED_COLUMNS]
+    doubles = [c for c in _RAW if P.SILVER_TYPES[c] == P.T.DoubleType() and c not in ("price", "long")]
+    strip = ", ".join(f"{sql_strip(_q(c))} AS s_{c}" for c in _RAW)
+    gate = " AND ".join(f"regexp_matches(s_{c}, '^[0-9]+([.][0-9]+)?$')" for c in gated)
+    half = (f"CASE WHEN {sql_has_fraction('floors_raw')} AND t_sqft_basement <= 0 "
+            f"THEN floor(floors_raw) ELSE floors_raw END")
+    floors = half if keep_half_floors else sql_truncate_to_int(f"({half})")
+    typed = ["t_" + c for c in _RAW]
+    steps = [
+        ("drop_null_rows", " AND ".join(f"{_q(c)} IS NOT NULL" for c in _RAW)),
+        ("require_numeric_columns", "gate"),
+        ("require_positive_price", "t_price > 0"),
+        ("require_date_shape", "regexp_matches(s_date, '^[0-9]{8}T[0-9]{6}$')"),
+        ("to_flag", "waterfront_code IS NOT NULL"),
+        ("require_nonnegative_view", "view_code >= 0"),
+        ("require_signed_decimal", "regexp_matches(long_text, '^-?[0-9]+([.][0-9]+)?$')"),
+        ("require_valid_id", "t_id IS NOT NULL"),
+        ("require_nonnegative_floors", "floors_raw >= 0"),
+        ("require_positive_areas", "t_sqft_living > 0 AND t_sqft_lot > 0"),
+        ("parse_timestamp", "t_date IS NOT NULL"),
+        ("cast_to_schema", " AND ".join(f"{t} IS NOT NULL" for t in typed)),
+        ("require_built_by_sale", "t_yr_built >= 1 AND t_yr_built <= year(t_date)"),
+        ("require_renovation_order", "t_yr_renovated = 0 OR t_yr_renovated >= t_yr_built"),
+    ]
+    case = " ".join(f"WHEN NOT coalesce({cond}, false) THEN '{name}'" for name, cond in steps)
+    return f"""
+WITH s AS (SELECT *, {strip} FROM {source}),
+a AS (SELECT *,
+  regexp_replace(s_price, '^([0-9]+),([0-9]+)$', '\\1.\\2') AS price_text,
+  regexp_replace(s_long, '^([0-9]+),([0-9]+)$', '\\1.\\2') AS long_text,
+  regexp_replace(s_id, '[^0-9]', '', 'g') AS id_text,
+  {sql_number("replace(regexp_replace(s_floors, '[^0-9.,]', '', 'g'), ',', '.')")} AS floors_raw,
+  {sql_parse_date('s_date')} AS t_date,
+  {sql_integer('s_waterfront')} AS waterfront_code,
+  {sql_integer('s_view')} AS view_code,
+  {sql_integer('s_yr_built', 'INTEGER')} AS t_yr_built,
+  {sql_integer('s_yr_renovated', 'INTEGER')} AS t_yr_renovated,
+  ({gate}) AS gate,
+  {", ".join(f"{sql_number('s_' + c)} AS t_{c}" for c in doubles)},
+  {", ".join(f"{sql_number('s_' + c)} AS n_{c}" for c in P.FLOORED_COLUMNS)}
+  FROM s),
+b AS (SELECT *,
+  {sql_number('price_text')} AS t_price,
+  {sql_number('long_text')} AS t_long,
+  TRY_CAST(id_text AS BIGINT) AS t_id,
+  {floors} AS t_floors,
+  waterfront_code > 0 AS t_waterfront,
+  s_zipcode AS t_zipcode,
+  {", ".join(f"{sql_floor_to_int('n_' + c)} AS t_{c}" for c in P.FLOORED_COLUMNS)}
+  FROM a)
+SELECT *, CASE {case} ELSE 'kept' END AS outcome FROM b
+"""
+
+
+def silver_sql(source: str = "property_sales_raw", as_of_year: int = 2026, keep_half_floors: bool = False) -> str:
+    """DuckDB: silver rows with the silver column names, types and the derived columns."""
+    cols = ", ".join(f"t_{c} AS {_q(c)}" for c in _RAW)
+    return f"""
+SELECT {cols},
+  CAST({as_of_year} - t_yr_built AS INTEGER) AS idade_imovel,
+  coalesce(t_yr_renovated > 0, false) AS foi_renovado,
+  coalesce(t_sqft_basement > 0, false) AS tem_porao,
+  CASE WHEN t_sqft_lot <= 5000 THEN 'pequeno' WHEN t_sqft_lot > 5000 AND t_sqft_lot <= 10000 THEN 'medio'
+       ELSE 'grande' END AS classificacao_tamanho_imovel
+FROM ({silver_outcomes_sql(source, keep_half_floors)}) o WHERE outcome = 'kept'
+"""
+
+
+_PINNED_YEAR = int(PINNED_RUN_DATE[:4])
+
+# Silver rows over the raw records at the pinned run date.
+SILVER_CLEAN_SQL = silver_sql(as_of_year=_PINNED_YEAR)

@@ -223,3 +223,122 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw row counts per cleaning outcome: kept or the first failed step."""
     return P.silver_reconcile(jobs.raw(spark, data_dir))
+
+
+# -- DuckDB statements of the results, over the input tables ------------------------------------------
+
+_S = f"({jobs.STRIPPED_RAW_SQL}) s"
+_COLS = ", ".join(f'"{c}"' for c in P.RAW_COLUMNS)
+
+
+def _replace(column: str, expr: str) -> str:
+    return ", ".join(expr if c == column else f'"{c}"' for c in P.RAW_COLUMNS)
+
+
+STRIP_WHITESPACE_SQL = jobs.STRIPPED_RAW_SQL
+
+DROP_NULL_ROWS_SQL = (f"SELECT {_COLS} FROM property_sales_raw WHERE "
+                      + " AND ".join(f'"{c}" IS NOT NULL' for c in P.RAW_COLUMNS))
+
+REPAIR_PRICE_COMMA_SQL = f"""SELECT {_replace("price", "regexp_replace(price, '^([0-9]+),([0-9]+)$', '\\1.\\2') AS price")} FROM {_S}"""
+
+REPAIR_LONG_COMMA_SQL = f"""SELECT {_replace("long", "regexp_replace(long, '^([0-9]+),([0-9]+)$', '\\1.\\2') AS long")} FROM {_S}"""
+
+KEEP_DIGITS_SQL = f"""SELECT {_replace("id", "regexp_replace(id, '[^0-9]', '', 'g') AS id")} FROM {_S}"""
+
+SCRUB_NUMERIC_TEXT_SQL = f"""SELECT {_replace("floors", "replace(regexp_replace(floors, '[^0-9.,]', '', 'g'), ',', '.') AS floors")} FROM {_S}"""
+
+TO_FLAG_SQL = f"""SELECT {_replace("waterfront", "coalesce(" + jobs.sql_integer("waterfront") + " > 0, false) AS waterfront")}
+FROM {_S} WHERE waterfront IS NULL OR {jobs.sql_integer("waterfront")} IS NOT NULL"""
+
+_HALF = (f"CASE WHEN {jobs.sql_has_fraction(jobs.sql_number('floors'))} AND {jobs.sql_number('sqft_basement')} <= 0 "
+         f"THEN floor({jobs.sql_number('floors')}) ELSE {jobs.sql_number('floors')} END")
+FLOOR_HALF_STOREYS_SQL = f"""SELECT {_replace("floors", _HALF + " AS floors")} FROM {_S}"""
+
+PARSE_TIMESTAMP_SQL = f"""SELECT {_replace("date", jobs.sql_parse_date("date") + " AS date")} FROM {_S}"""
+
+
+def _floored(c: str) -> str:
+    return f'{jobs.sql_floor_to_int(jobs.sql_number(c))} AS "{c}"'
+
+
+FLOOR_TO_INT_SQL = ("SELECT " + ", ".join(_floored(c) if c in P.FLOORED_COLUMNS else f'"{c}"' for c in P.RAW_COLUMNS)
+                    + f" FROM {_S}")
+
+
+def _cast(c: str) -> str:
+    t = P.SILVER_TYPES[c]
+    if c in P.FLOORED_COLUMNS:
+        return _floored(c)
+    if c == "floors":
+        return f'{jobs.sql_truncate_to_int(jobs.sql_number(c))} AS "{c}"'
+    if c == "date":
+        return f'{jobs.sql_parse_date(c)} AS "{c}"'
+    if c == "waterfront":
+        return f'{jobs.sql_integer(c)} > 0 AS "{c}"'
+    if c == "zipcode":
+        return f'"{c}"'
+    if t == P.T.LongType():
+        return f'{jobs.sql_integer(c)} AS "{c}"'
+    if t == P.T.IntegerType():
+        return f'{jobs.sql_integer(c, "INTEGER")} AS "{c}"'
+    return f'{jobs.sql_number(c)} AS "{c}"'
+
+
+CAST_TO_SCHEMA_SQL = "SELECT " + ", ".join(_cast(c) for c in P.RAW_COLUMNS) + f" FROM {_S}"
+
+_GATED = [c for c in P.RAW_COLUMNS if c not in P.UNGATED_COLUMNS]
+_BUILT = jobs.sql_integer("yr_built")
+_RENOVATED = jobs.sql_integer("yr_renovated")
+
+# Each rule alone, as the condition a kept row satisfies.
+_RULE_CONDITIONS = {
+    "drop_null_rows": " AND ".join(f'"{c}" IS NOT NULL' for c in P.RAW_COLUMNS),
+    "require_numeric_columns": " AND ".join(f"regexp_matches(\"{c}\", '^[0-9]+([.][0-9]+)?$')" for c in _GATED),
+    "require_positive_price": f"{jobs.sql_number('price')} > 0",
+    "require_date_shape": "regexp_matches(date, '^[0-9]{8}T[0-9]{6}$')",
+    "require_nonnegative_view": f"{jobs.sql_integer('view')} >= 0",
+    "require_signed_decimal": "regexp_matches(long, '^-?[0-9]+([.][0-9]+)?$')",
+    "require_valid_id": "TRY_CAST(regexp_replace(id, '[^0-9]', '', 'g') AS BIGINT) IS NOT NULL",
+    "require_nonnegative_floors": f"{jobs.sql_number('floors')} >= 0",
+    "require_positive_areas": f"{jobs.sql_number('sqft_living')} > 0 AND {jobs.sql_number('sqft_lot')} > 0",
+    "require_built_by_sale": f"{_BUILT} >= 1 AND {_BUILT} <= year({jobs.sql_parse_date('date')})",
+    "require_renovation_order": f"{_RENOVATED} = 0 OR {_RENOVATED} >= {_BUILT}",
+}
+
+
+def _kept(rule: str, select: str = _COLS) -> str:
+    return f"SELECT {select} FROM {_S} WHERE coalesce({_RULE_CONDITIONS[rule]}, false)"
+
+
+REQUIRE_NUMERIC_COLUMNS_SQL = _kept("require_numeric_columns")
+REQUIRE_POSITIVE_PRICE_SQL = _kept("require_positive_price")
+REQUIRE_DATE_SHAPE_SQL = _kept("require_date_shape")
+REQUIRE_NONNEGATIVE_VIEW_SQL = _kept("require_nonnegative_view")
+REQUIRE_SIGNED_DECIMAL_SQL = _kept("require_signed_decimal")
+REQUIRE_VALID_ID_SQL = _kept("require_valid_id", _replace("id", "regexp_replace(id, '[^0-9]', '', 'g') AS id"))
+REQUIRE_NONNEGATIVE_FLOORS_SQL = _kept("require_nonnegative_floors")
+REQUIRE_POSITIVE_AREAS_SQL = _kept("require_positive_areas")
+REQUIRE_BUILT_BY_SALE_SQL = _kept("require_built_by_sale")
+REQUIRE_RENOVATION_ORDER_SQL = _kept("require_renovation_order")
+
+RULE_VIOLATION_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS rule, count_if(NOT coalesce({cond}, false)) AS n_failed FROM {_S}"
+    for name, cond in _RULE_CONDITIONS.items())
+
+DERIVE_AGE_SQL = (f"SELECT {_COLS}, CAST({jobs._PINNED_YEAR} - {jobs.sql_integer('yr_built', 'INTEGER')} AS INTEGER) "
+                  f"AS idade_imovel FROM {_S}")
+DERIVE_RENOVATED_SQL = f"SELECT {_COLS}, coalesce({_RENOVATED} > 0, false) AS foi_renovado FROM {_S}"
+DERIVE_BASEMENT_SQL = f"SELECT {_COLS}, coalesce({jobs.sql_number('sqft_basement')} > 0, false) AS tem_porao FROM {_S}"
+_LOT = jobs.sql_number("sqft_lot")
+DERIVE_SIZE_BAND_SQL = (f"SELECT {_COLS}, CASE WHEN {_LOT} <= 5000 THEN 'pequeno' "
+                        f"WHEN {_LOT} > 5000 AND {_LOT} <= 10000 THEN 'medio' ELSE 'grande' END "
+                        f"AS classificacao_tamanho_imovel FROM {_S}")
+
+SILVER_CLEAN_SQL = jobs.SILVER_CLEAN_SQL
+SILVER_CLEAN_HALF_FLOORS_SQL = jobs.silver_sql(as_of_year=jobs._PINNED_YEAR, keep_half_floors=True)
+SILVER_BAND_COUNTS_SQL = (f"SELECT classificacao_tamanho_imovel, count(*) AS n FROM ({SILVER_CLEAN_SQL}) "
+                          "GROUP BY classificacao_tamanho_imovel")
+SILVER_REJECTS_SQL = (f"SELECT {_COLS}, outcome AS rule FROM ({jobs.silver_outcomes_sql()}) o "
+                      "WHERE outcome <> 'kept'")
+SILVER_RECONCILE_SQL = f"SELECT outcome, count(*) AS n FROM ({jobs.silver_outcomes_sql()}) o GROUP BY outcome"

@@ -154,3 +154,78 @@ def audit_year_order(spark: SparkSession, data_dir: str) -> DataFrame:
         ("built_after_sale", built > F.year(X.parse_compact_timestamp("date"))),
         ("renovated_before_built", (renovated > F.lit(0)) & (renovated < built)),
     ], keep=["id", "date", "yr_built", "yr_renovated"])
+
+
+# -- DuckDB statements of the results, over the input tables ------------------------------------------
+
+_S = f"({jobs.STRIPPED_RAW_SQL}) s"
+_RAW = P.RAW_COLUMNS
+_COLS = ", ".join(f'"{c}"' for c in _RAW)
+_UNSIGNED = "'^[0-9]+([.][0-9]+)?$'"
+_COMMA = "'^[0-9]+(,[0-9]+)?$'"
+_PRICE_LABEL = (f"CASE WHEN coalesce(regexp_matches(price, {_UNSIGNED}), false) THEN 'ponto' "
+                f"WHEN coalesce(regexp_matches(price, {_COMMA}), false) THEN 'virgula' ELSE 'invalido' END")
+_MASK = "regexp_replace(regexp_replace(date, '[0-9]', '9', 'g'), '[A-Za-z]', 'A', 'g')"
+
+PROFILE_EMPTY_COUNTS_SQL = "SELECT " + ", ".join(f"count_if(\"{c}\" = '') AS \"{c}\"" for c in _RAW) + f" FROM {_S}"
+PROFILE_NULL_COUNTS_SQL = "SELECT " + ", ".join(f'count_if("{c}" IS NULL) AS "{c}"' for c in _RAW) + f" FROM {_S}"
+AUDIT_DUPLICATE_ROWS_SQL = f"SELECT {_COLS}, count(*) AS n FROM {_S} GROUP BY {_COLS} HAVING count(*) > 1"
+PROFILE_DUPLICATE_GROUPS_SQL = f"SELECT count(*) AS n_groups FROM ({AUDIT_DUPLICATE_ROWS_SQL}) d"
+PROFILE_DESCRIBE_SQL = f"""SELECT count(price) AS n, count({jobs.sql_number('price')}) AS n_numeric,
+  avg({jobs.sql_number('price')}) AS mean, stddev_samp({jobs.sql_number('price')}) AS stddev,
+  min(price) AS min_text, max(price) AS max_text,
+  min({jobs.sql_number('price')}) AS min_value, max({jobs.sql_number('price')}) AS max_value FROM {_S}"""
+PROFILE_FORMAT_CLASSES_SQL = f"SELECT {_PRICE_LABEL} AS padrao, count(*) AS n FROM {_S} GROUP BY 1"
+AUDIT_INVALID_FORMAT_SQL = f"SELECT price FROM {_S} WHERE {_PRICE_LABEL} = 'invalido'"
+PROFILE_SHAPE_MASKS_SQL = f"SELECT {_MASK} AS padrao, count(*) AS n FROM {_S} GROUP BY 1"
+TOP_PATTERNS_SQL = f"""SELECT CAST(rank AS INTEGER) AS rank, padrao, n FROM (
+  SELECT row_number() OVER (ORDER BY n DESC, padrao ASC NULLS LAST) AS rank, padrao, n
+  FROM ({PROFILE_SHAPE_MASKS_SQL}) m) r WHERE rank <= 20"""
+PREVIEW_ROWS_SQL = f"""SELECT CAST(rank AS INTEGER) AS rank, {_COLS} FROM (
+  SELECT row_number() OVER (ORDER BY {", ".join(f'"{c}" ASC NULLS FIRST' for c in _RAW)}) AS rank, {_COLS}
+  FROM {_S}) r WHERE rank <= 10"""
+PROFILE_VALUE_COUNTS_SQL = f"""
+SELECT 'waterfront' AS column_name, waterfront AS value, count(*) AS n FROM {_S} GROUP BY 2
+UNION ALL
+SELECT 'waterfront_flag', CASE WHEN coalesce({jobs.sql_integer('waterfront')} > 0, false) THEN 'true' ELSE 'false' END,
+       count(*) FROM {_S} GROUP BY 2
+UNION ALL
+SELECT 'view', view, count(*) FROM {_S} GROUP BY 2"""
+PROFILE_DISTINCT_VALUES_SQL = f"SELECT DISTINCT floors FROM {_S}"
+PROFILE_COUNT_WHERE_SQL = f"SELECT count_if({jobs.sql_has_fraction(jobs.sql_number('floors'))}) AS n FROM {_S}"
+PROFILE_ALL_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count_if("{c}" IS NULL) AS n_null, count_if("{c}" = '') AS n_empty,
+  count(DISTINCT "{c}") AS n_distinct, count_if(regexp_matches("{c}", {_UNSIGNED})) AS n_unsigned_decimal,
+  min("{c}") AS min_text, max("{c}") AS max_text, CAST(coalesce(max(length("{c}")), 0) AS INTEGER) AS max_length
+  FROM {_S}""" for c in _RAW)
+
+_GATED = [c for c in _RAW if c not in P.UNGATED_COLUMNS]
+_POINT_OR_COMMA = "'^[0-9]+([.,][0-9]+)?$'"
+AUDIT_NUMERIC_MATRIX_SQL = ("SELECT " + ", ".join(f'regexp_matches("{c}", {_POINT_OR_COMMA}) AS "{c}"' for c in _GATED)
+                            + f" FROM {_S} WHERE "
+                            + " OR ".join(f'("{c}" IS NOT NULL AND NOT regexp_matches("{c}", {_POINT_OR_COMMA}))'
+                                          for c in _GATED))
+AUDIT_PATTERN_SQL = f"""
+SELECT 'long' AS column_name, long AS value FROM {_S}
+  WHERE long IS NOT NULL AND NOT regexp_matches(long, '^-?[0-9]+([.,][0-9]+)?$')
+UNION ALL
+SELECT 'id', id FROM {_S} WHERE id IS NOT NULL AND NOT regexp_matches(id, '^[0-9]+$')"""
+_FLOORS = jobs.sql_number("floors")
+_BASEMENT = jobs.sql_number("sqft_basement")
+_ADJUSTED = f"(CASE WHEN {jobs.sql_has_fraction(_FLOORS)} AND {_BASEMENT} <= 0 THEN floor({_FLOORS}) ELSE {_FLOORS} END)"
+AUDIT_FRACTIONAL_SQL = f"""SELECT id, {_FLOORS} AS floors, {_BASEMENT} AS sqft_basement,
+  coalesce({jobs.sql_has_fraction(_ADJUSTED)} AND {_BASEMENT} <= 0, false) AS still_fractional
+  FROM {_S} WHERE coalesce({jobs.sql_has_fraction(_FLOORS)}, false)"""
+AUDIT_NONPOSITIVE_SQL = f"""
+SELECT 'price' AS rule, id, price, sqft_living, sqft_lot FROM {_S} WHERE {jobs.sql_number('price')} <= 0
+UNION ALL
+SELECT 'area', id, price, sqft_living, sqft_lot FROM {_S}
+  WHERE coalesce({jobs.sql_number('sqft_living')} <= 0 OR {jobs.sql_number('sqft_lot')} <= 0, false)"""
+_BUILT = jobs.sql_integer("yr_built")
+_RENOVATED = jobs.sql_integer("yr_renovated")
+AUDIT_YEAR_ORDER_SQL = f"""
+SELECT 'built_after_sale' AS rule, id, date, yr_built, yr_renovated FROM {_S}
+  WHERE {_BUILT} > year({jobs.sql_parse_date('date')})
+UNION ALL
+SELECT 'renovated_before_built', id, date, yr_built, yr_renovated FROM {_S}
+  WHERE {_RENOVATED} > 0 AND {_RENOVATED} < {_BUILT}"""

@@ -164,3 +164,40 @@ def object_store_io(spark: SparkSession, data_dir: str) -> DataFrame:
     object_store.write_parquet(snap, uri, store)
     return object_store.read_parquet(spark, uri, store, snap.schema)
 
+
+
+# -- DuckDB statements of the results, over the input tables ------------------------------------------
+
+def _snapshot_columns(floors_double: bool = False) -> str:
+    out = []
+    for c in layers.GOLD_COLUMNS:
+        if c.name == "date":
+            out.append('CAST("date" AS TIMESTAMP) AS "date"')
+        elif c.name == "floors" and floors_double:
+            out.append('CAST("floors" AS DOUBLE) AS "floors"')
+        else:
+            out.append(f'"{c.name}"')
+    return ", ".join(out)
+
+
+# Stored silver as it reads back from any file layout.
+SNAPSHOT_SQL = f"SELECT {_snapshot_columns()} FROM sales_silver_snapshot"
+# Stored silver as the serving table declares it: floors widened to double.
+SERVED_SNAPSHOT_SQL = f"SELECT {_snapshot_columns(True)} FROM sales_silver_snapshot"
+
+SCAN_PARQUET_SQL = SNAPSHOT_SQL
+SINK_PARQUET_SQL = SNAPSHOT_SQL
+SINK_PARTITION_AGE_SQL = SNAPSHOT_SQL
+SINK_PARTITION_RENOVATION_SQL = SNAPSHOT_SQL
+SINK_PARTITION_SIZE_SQL = SNAPSHOT_SQL
+SINK_CSV_SQL = SNAPSHOT_SQL
+OBJECT_STORE_IO_SQL = SNAPSHOT_SQL
+SINK_DECLARED_TABLE_SQL = SERVED_SNAPSHOT_SQL
+SINK_JDBC_TRUNCATE_SQL = SERVED_SNAPSHOT_SQL
+GOLD_PUBLISH_SQL = SERVED_SNAPSHOT_SQL
+PARTITION_PRUNED_READ_SQL = SNAPSHOT_SQL + " WHERE classificacao_tamanho_imovel = 'medio'"
+LAYOUT_CONSISTENCY_CHECK_SQL = (
+    "SELECT layout, (SELECT count(*) FROM sales_silver_snapshot) AS n, true AS same_rows FROM (VALUES "
+    + ", ".join(f"('{name}')" for name in layers.SILVER_LAYOUTS) + ") t(layout)")
+SILVER_PUBLISH_SQL = jobs.SILVER_CLEAN_SQL
+RERUN_SINGLE_LAYER_SQL = jobs.SILVER_CLEAN_SQL

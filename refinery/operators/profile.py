@@ -75,16 +75,19 @@ def cardinality_estimate(df: DataFrame, columns: Sequence[str] | None = None,
                          relative_sd: float = 0.01) -> DataFrame:
     """One row per column: a HyperLogLog++ estimate of its distinct non-NULL cells.
 
-    All columns are sketched in a single aggregation; sketches merge per task,
-    so the cost is one scan and a tiny shuffle whatever the data size. At the
-    default relative standard deviation of 1% an estimate is within 5% with
-    overwhelming probability, and counts of 0 and 1 are exact.
+    Cells are expanded to (column, value) pairs and sketched per column, so
+    each task keeps one small sketch per column and the shuffle moves only
+    sketches, whatever the data size. At the default relative standard
+    deviation of 1% an estimate is within 5% with overwhelming probability;
+    small counts use linear counting, and counts of 0 and 1 are exact.
     """
     names = list(df.columns if columns is None else columns)
-    agg = df.agg(*[F.approx_count_distinct(X.col(c), relative_sd).alias(f"c{i}") for i, c in enumerate(names)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("double").alias("estimated_distinct"))
-                      for i, c in enumerate(names)])
-    return agg.select(F.inline(pairs))
+    sketches = (_to_long(df, names)
+                .groupBy("column_name")
+                .agg(F.approx_count_distinct("value", relative_sd).cast("double").alias("estimated_distinct")))
+    order = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
+    return F.broadcast(order).join(sketches, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("estimated_distinct"), F.lit(0.0)).alias("estimated_distinct"))
 
 
 def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, count_col: str = "n") -> DataFrame:

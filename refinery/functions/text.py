@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # The six ASCII whitespace characters: space, tab, line feed, vertical tab,
 # form feed and carriage return. No-break and other Unicode spaces are not in it.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
 # ASCII digits, optionally followed by a point and ASCII digits ("3", "2.25").
@@ -52,8 +53,12 @@ def as_column(c: Column | str) -> Column:
 
 
 def strip_all_whitespace(c: Column | str) -> Column:
-    """Delete every ASCII whitespace character, interior ones too; NULL stays NULL."""
-    return F.regexp_replace(as_column(c).cast("string"), WHITESPACE_RUN, "")
+    """Delete every ASCII whitespace character, interior ones too; NULL stays NULL.
+
+    ``translate`` deletes the characters through a lookup table, which is
+    several times cheaper per cell than a regular expression.
+    """
+    return F.translate(as_column(c).cast("string"), WHITESPACE_CHARS, "")
 
 
 def matches(c: Column | str, pattern: str) -> Column:
@@ -84,15 +89,17 @@ def shape_mask(c: Column | str) -> Column:
 def number(c: Column | str) -> Column:
     """Read number text as a double; anything else gives NULL.
 
-    The cell is matched once: text that is not a number extracts as the empty
-    string, which casts to NULL.
+    The input is referenced twice (match, then parse), so pass a column
+    rather than a large expression.
     """
-    return F.regexp_extract(as_column(c), NUMBER_TEXT, 0).try_cast("double")
+    c = as_column(c)
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
 
 
 def integer(c: Column | str, type_name: str = "bigint") -> Column:
     """Read integer text as ``type_name``; other text and out-of-range values give NULL."""
-    return F.regexp_extract(as_column(c), INTEGER_TEXT, 0).try_cast(type_name)
+    c = as_column(c)
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast(type_name))
 
 
 def is_finite(x: Column) -> Column:

@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.plans import property_sales as P
-from refinery.session import read_table
+from refinery.session import read_table, spread
 from refinery.sources import files
 
 # The run date the jobs use unless the session overrides it: the first
@@ -34,8 +34,8 @@ def run_date(spark: SparkSession) -> _dt.date:
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw property-sale records, as exported."""
-    return read_table(spark, data_dir, RAW_TABLE)
+    """The raw property-sale records, as exported, spread over every core."""
+    return spread(read_table(spark, data_dir, RAW_TABLE))
 
 
 def stripped_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def stripped_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV export files, one row per line."""
-    return read_table(spark, data_dir, LINES_TABLE)
+    return spread(read_table(spark, data_dir, LINES_TABLE))
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,6 @@ def _all(conds: list[Column]) -> Column:
 
 OUTCOME = "outcome"
 
-
 def classify(raw: DataFrame, keep_half_floors: bool = False) -> DataFrame:
     """Tag every raw row with its outcome: ``kept`` or the first step that drops it.
 
@@ -153,6 +152,15 @@ def classify(raw: DataFrame, keep_half_floors: bool = False) -> DataFrame:
     def s(c):
         return _wc("s_" + c)
 
+    def _gated_number(text: Column, name: str) -> Column:
+        # A gated cell is only read after it has passed the unsigned-decimal
+        # gate, and such text always casts exactly, so the cast needs no
+        # second pattern match (scrubbing floors would not change it either).
+        # Columns outside the gate are read strictly.
+        if name in gated:
+            return text.try_cast("double")
+        return X.number(X.scrub_numeric_text(text) if name == "floors" else text)
+
     # Stage 2: repairs and strict readings, each read once.
     doubles = [c for c in RAW_COLUMNS if SILVER_TYPES[c] == T.DoubleType() and c not in ("price", "long")]
     stage2 = stage1.select(
@@ -160,15 +168,15 @@ def classify(raw: DataFrame, keep_half_floors: bool = False) -> DataFrame:
         X.repair_decimal_comma(s("price")).alias(_w("price_text")),
         X.repair_decimal_comma(s("long")).alias(_w("long_text")),
         X.keep_ascii_digits(s("id")).alias(_w("id_text")),
-        X.number(X.scrub_numeric_text(s("floors"))).alias(_w("floors_raw")),
+        _gated_number(s("floors"), "floors").alias(_w("floors_raw")),
         X.parse_compact_timestamp(s("date")).alias(_w("t_date")),
         X.integer(s("waterfront")).alias(_w("waterfront_code")),
         X.integer(s("view")).alias(_w("view_code")),
         X.integer(s("yr_built"), "int").alias(_w("t_yr_built")),
         X.integer(s("yr_renovated"), "int").alias(_w("t_yr_renovated")),
         _all([s(c).rlike(X.UNSIGNED_DECIMAL) for c in gated]).alias(_w("gate")),
-        *[X.number(s(c)).alias(_w("t_" + c)) for c in doubles],
-        *[X.number(s(c)).alias(_w("n_" + c)) for c in FLOORED_COLUMNS],
+        *[_gated_number(s(c), c).alias(_w("t_" + c)) for c in doubles],
+        *[_gated_number(s(c), c).alias(_w("n_" + c)) for c in FLOORED_COLUMNS],
     )
 
     # Stage 3: typed values that build on stage 2.

@@ -120,7 +120,7 @@ def _w(name: str) -> str:
 
 
 def _wc(name: str) -> Column:
-    return F.col(_w(name))
+    return X.col(_w(name))
 
 
 def _all(conds: list[Column]) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refinery.operators import derive
 from refinery.plans import property_sales as P
 from refinery.session import join_path
 from refinery.sources import csv_lines, files, serving
@@ -212,7 +213,7 @@ def run_medallion(lines: DataFrame, storage: Storage, table: ServingTable,
     Returns the serving table read back.
     """
     spark = lines.sparkSession
-    as_of = P.derive.resolve_as_of(as_of)
+    as_of = derive.resolve_as_of(as_of)
     if "bronze" in layers:
         land_bronze(lines, storage)
     if "silver" in layers:

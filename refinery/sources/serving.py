@@ -9,6 +9,7 @@ which is not atomic; rerunning the load repairs an interrupted one.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -133,9 +134,13 @@ class JdbcTarget:
         return {"url": self.url, "driver": self.driver, **dict(self.properties or {})}
 
 
-def declare_jdbc_table(spark: SparkSession, target: JdbcTarget, columns: Sequence[DeclaredColumn],
-                       catalog: str = "serving_jdbc") -> None:
-    """Create the database schema and table if missing, through Spark's JDBC table catalog."""
+def declare_jdbc_table(spark: SparkSession, target: JdbcTarget, columns: Sequence[DeclaredColumn]) -> None:
+    """Create the database schema and table if missing, through Spark's JDBC table catalog.
+
+    The catalog is registered under a name derived from the URL: a session
+    keeps a catalog once loaded, so each database needs a name of its own.
+    """
+    catalog = "serving_jdbc_" + hashlib.sha1(target.url.encode()).hexdigest()[:12]
     prefix = f"spark.sql.catalog.{catalog}"
     spark.conf.set(prefix, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
     for k, v in target.options().items():

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from refinery.operators import derive
 from refinery.plans import layers
 from refinery.plans import property_sales as P
 from refinery.session import join_path
@@ -44,7 +45,7 @@ def start_silver_stream(spark: SparkSession, landing_dir: str, silver_dir: str,
     starts, in batches of at most ``max_files_per_trigger`` files, and stops.
     ``as_of`` is fixed for the whole stream.
     """
-    as_of = P.derive.resolve_as_of(as_of)
+    as_of = derive.resolve_as_of(as_of)
     source = (spark.readStream.schema(LANDED_LINES_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing_dir))

@@ -82,13 +82,6 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def outcomes(spark):
-    rows = [_row(**changes) for changes, _ in CASES]
-    df = _frame(spark, rows).withColumn("case", F.monotonically_increasing_id())
-    return df
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_each_defect_has_its_outcome(spark, ansi):
     spark.conf.set("spark.sql.ansi.enabled", ansi)

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import jobs
-from refinery.plans import layers
+from refinery.plans import layers, quality
 from refinery.plans import property_sales as P
 from refinery.session import join_path, run_dir, shared_dir
 from refinery.sources import files, object_store, serving
@@ -146,6 +146,11 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.publish_gold(jobs.snapshot(spark, data_dir), storage, target)
 
 
+def zipcode_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and price quartiles per zip code over stored silver."""
+    return quality.zipcode_price_summary(jobs.snapshot(spark, data_dir))
+
+
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, silver, serving-table declaration and gold in order; the serving table read back."""
     storage = _storage(spark, "medallion_run")

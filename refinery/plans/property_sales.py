@@ -132,15 +132,17 @@ def _all(conds: list[Column]) -> Column:
 
 OUTCOME = "outcome"
 
-def classify(raw: DataFrame, keep_half_floors: bool = False) -> DataFrame:
+def classify(raw: DataFrame, keep_half_floors: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Tag every raw row with its outcome: ``kept`` or the first step that drops it.
 
     The result holds the raw columns unchanged, working columns (prefixed
     ``__rf_``) with the stripped, repaired and typed values, and ``outcome``.
     Three stacked projections compute each value once; later stages refer to
-    earlier values by name, so no expression is copied into another.
+    earlier values by name, so no expression is copied into another. Columns
+    named in ``carry`` (such as the file a row came from) pass through and
+    are not validated.
     """
-    columns = list(raw.columns)
+    columns = [c for c in raw.columns if c not in carry]
     missing = [c for c in RAW_COLUMNS if c not in columns]
     if missing:
         raise ValueError(f"raw input lacks columns {missing}")

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
 # and partition counts from runtime sizes, splits skewed join and rebalance
-# partitions, and coalesces small shuffle partitions.
+# partitions, and coalesces small shuffle partitions. Capturing the Python call
+# site of every column expression (for error messages) costs milliseconds per
+# expression, and the cleaning plans build hundreds of them, so it is off.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

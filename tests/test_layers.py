@@ -120,3 +120,18 @@ def test_publish_and_rerun_replace_silver(spark, sf_small, snapshot, scratch):
     ages = {d for d in os.listdir(storage.silver("idade_imovel")) if "=" in d}
     assert ages == {f"idade_imovel={r[0]}" for r in expected.select("idade_imovel").distinct().collect()}
     assert spark.read.parquet(storage.quarantine).count() == raw.count() - expected.count()
+
+
+def test_medallion_full_run_and_single_layer_reruns(spark, sf_small, scratch):
+    lines = spark.read.parquet(f"{sf_small}/property_sales_csv_lines.parquet")
+    storage = layers.Storage(scratch)
+    table = serving.CatalogServingTable("gold", "medallion_test", location=os.path.join(scratch, "serving"),
+                                        schema_location=os.path.join(scratch, "gold.db"))
+    full = layers.run_medallion(lines, storage, table, "2026-06-24").collect()
+    silver_only = layers.run_medallion(lines, storage, table, "2026-06-24", layers=("silver", "gold")).collect()
+    gold_only = layers.run_medallion(lines, storage, table, "2026-06-24", layers=("gold",)).collect()
+    expected = P.silver_clean(layers.parse_landed(lines), "2026-06-24")
+    expected = expected.withColumn("floors", F.col("floors").cast("double")).select(
+        [c.name for c in layers.GOLD_COLUMNS])
+    assert as_bag(full) == as_bag(expected.collect()) == as_bag(silver_only) == as_bag(gold_only)
+    assert os.path.isdir(storage.gold_csv) and os.path.isdir(storage.gold_parquet)

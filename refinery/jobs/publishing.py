@@ -206,3 +206,6 @@ LAYOUT_CONSISTENCY_CHECK_SQL = (
     + ", ".join(f"('{name}')" for name in layers.SILVER_LAYOUTS) + ") t(layout)")
 SILVER_PUBLISH_SQL = jobs.SILVER_CLEAN_SQL
 RERUN_SINGLE_LAYER_SQL = jobs.SILVER_CLEAN_SQL
+MEDALLION_RUN_SQL = ("SELECT " + ", ".join(
+    f'CAST("{c.name}" AS DOUBLE) AS "{c.name}"' if c.name == "floors" else f'"{c.name}"' for c in layers.GOLD_COLUMNS)
+    + f" FROM ({jobs.LANDED_SILVER_SQL}) s")

@@ -151,18 +151,14 @@ def publish_silver(raw: DataFrame, storage: Storage, as_of: _dt.date | str | Non
 
 
 def layout_consistency(spark: SparkSession, storage: Storage, expected: DataFrame) -> DataFrame:
-    """One row per silver layout: its row count and whether it holds ``expected``'s rows as a bag."""
-    schema = expected.schema
-    checks = []
-    for layout in SILVER_LAYOUTS:
-        stored = read_silver(spark, storage, schema, layout)
-        cmp = files.bag_comparison(expected, stored)
-        checks.append(cmp.select(F.lit(layout).alias("layout"), F.col("n_actual").alias("n"),
-                                 F.col("same").alias("same_rows")))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    """One row per silver layout: its row count and whether it holds ``expected``'s rows as a bag.
+
+    Every layout is read back with the expected schema and column order, and
+    all of them are compared with ``expected`` in one aggregation.
+    """
+    stored = {layout: read_silver(spark, storage, expected.schema, layout) for layout in SILVER_LAYOUTS}
+    return files.bags_match(expected, stored, "layout").select(
+        "layout", "n", F.col("same").alias("same_rows"))
 
 
 def read_band(spark: SparkSession, storage: Storage, schema: T.StructType, band: str) -> DataFrame:

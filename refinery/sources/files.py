@@ -101,23 +101,29 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[X.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def bag_comparison(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row: ``n_expected``, ``n_actual`` and ``same``, true when both frames hold
-    the same rows with the same multiplicities.
+def bags_match(expected: DataFrame, candidates: Mapping[str, DataFrame], name_col: str = "name") -> DataFrame:
+    """One row per candidate: its row count ``n`` and ``same``, true when it holds exactly
+    ``expected``'s rows with the same multiplicities.
 
-    Rows are counted per distinct value on each side (partial aggregation
-    first) and the counts are matched with a full outer join, so nothing is
-    collected. NaN equals NaN and NULL equals NULL, as in grouping.
+    All frames are tagged and counted in a single aggregation keyed by the full
+    row (partial aggregation merges copies inside each task), so checking any
+    number of candidates costs one shuffle. NaN equals NaN and NULL equals NULL.
     """
     names = list(expected.columns)
     cols = [X.col(c) for c in names]
-    a = expected.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n_left"))
-    b = actual.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n_right"))
-    cond = [a[c].eqNullSafe(b[c]) for c in names]
-    joined = a.join(b, cond, "full_outer")
-    mismatch = F.count_if(~F.coalesce(F.col("__n_left") == F.col("__n_right"), F.lit(False)))
-    return joined.agg(
-        F.coalesce(F.sum("__n_left"), F.lit(0)).cast("bigint").alias("n_expected"),
-        F.coalesce(F.sum("__n_right"), F.lit(0)).cast("bigint").alias("n_actual"),
-        (mismatch == F.lit(0)).alias("same"),
-    )
+    tag = "__source"
+    tagged = expected.select(*cols, F.lit(-1).alias(tag))
+    labels = list(candidates)
+    for i, label in enumerate(labels):
+        tagged = tagged.unionByName(candidates[label].select(*cols, F.lit(i).alias(tag)))
+    per_row = tagged.groupBy(*cols).agg(
+        F.count_if(F.col(tag) == F.lit(-1)).alias("__expected"),
+        *[F.count_if(F.col(tag) == F.lit(i)).alias(f"__c{i}") for i in range(len(labels))])
+    summary = per_row.agg(
+        *[F.sum(f"__c{i}").alias(f"__n{i}") for i in range(len(labels))],
+        *[F.count_if(F.col(f"__c{i}") != F.col("__expected")).alias(f"__bad{i}") for i in range(len(labels))])
+    rows = F.array(*[F.struct(F.lit(label).alias(name_col),
+                              F.coalesce(F.col(f"__n{i}"), F.lit(0)).cast("bigint").alias("n"),
+                              (F.col(f"__bad{i}") == F.lit(0)).alias("same"))
+                     for i, label in enumerate(labels)])
+    return summary.select(F.inline(rows))

@@ -135,3 +135,13 @@ def test_medallion_full_run_and_single_layer_reruns(spark, sf_small, scratch):
         [c.name for c in layers.GOLD_COLUMNS])
     assert as_bag(full) == as_bag(expected.collect()) == as_bag(silver_only) == as_bag(gold_only)
     assert os.path.isdir(storage.gold_csv) and os.path.isdir(storage.gold_parquet)
+
+
+def test_bags_match_sees_missing_and_extra_copies(spark):
+    base = spark.createDataFrame([(1, float("nan")), (1, float("nan")), (2, None)], "a int, b double")
+    same = spark.createDataFrame([(2, None), (1, float("nan")), (1, float("nan"))], "a int, b double")
+    fewer = spark.createDataFrame([(1, float("nan")), (2, None)], "a int, b double")
+    more = spark.createDataFrame([(1, float("nan"))] * 2 + [(2, None)] * 2, "a int, b double")
+    out = {r["name"]: (r["n"], r["same"]) for r in
+           files.bags_match(base, {"same": same, "fewer": fewer, "more": more}).collect()}
+    assert out == {"same": (3, True), "fewer": (2, False), "more": (4, False)}

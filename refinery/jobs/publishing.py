@@ -66,7 +66,7 @@ def _sink_layout(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     storage = _storage(spark, "sink_" + layout)
     snap = jobs.snapshot(spark, data_dir)
     keys, _ = layers.SILVER_LAYOUTS[layout]
-    files.write_parquet(snap, storage.silver(layout), keys)
+    files.write_parquet(snap, storage.silver(layout), keys, rebalance=layout not in layers.FEW_VALUE_LAYOUTS)
     return layers.read_silver(spark, storage, snap.schema, layout)
 
 
@@ -104,7 +104,8 @@ def partition_pruned_read(spark: SparkSession, data_dir: str, band: str = "medio
     """One size band read from the band-partitioned layout, scanning only that band's folder."""
     storage = _storage(spark, "partition_pruned_read")
     snap = jobs.snapshot(spark, data_dir)
-    files.write_parquet(snap, storage.silver("classificacao_tamanho_imovel"), ["classificacao_tamanho_imovel"])
+    files.write_parquet(snap, storage.silver("classificacao_tamanho_imovel"), ["classificacao_tamanho_imovel"],
+                        rebalance=False)
     return layers.read_band(spark, storage, snap.schema, band)
 
 

@@ -38,6 +38,12 @@ SILVER_LAYOUTS = {
     "classificacao_tamanho_imovel": (("classificacao_tamanho_imovel",), "part_tamanho_imovel"),
 }
 
+# Layouts whose partition values are few by construction (three size bands):
+# each task writes at most that many files, so they are written without the
+# rebalancing shuffle. Ages and renovation years have many values and are
+# rebalanced first.
+FEW_VALUE_LAYOUTS = {"classificacao_tamanho_imovel"}
+
 GOLD_TABLE = "house_sales_gold"
 GOLD_SCHEMA_NAME = "gold"
 GOLD_PARQUET = "house_sales_gold_parquet"
@@ -130,7 +136,7 @@ def write_silver(silver: DataFrame, storage: Storage, schema: T.StructType | Non
     stored = files.read_parquet(spark, storage.silver(), schema)
     for layout, (keys, _) in SILVER_LAYOUTS.items():
         if keys:
-            files.write_parquet(stored, storage.silver(layout), keys)
+            files.write_parquet(stored, storage.silver(layout), keys, rebalance=layout not in FEW_VALUE_LAYOUTS)
     return stored
 
 

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 # partitions, and coalesces small shuffle partitions. Capturing the Python call
 # site of every column expression (for error messages) costs milliseconds per
 # expression, and the cleaning plans build hundreds of them, so it is off.
+# The jobs run unattended, so the web UI is off as well.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

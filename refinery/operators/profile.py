@@ -72,21 +72,28 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None,
 
 
 def cardinality_estimate(df: DataFrame, columns: Sequence[str] | None = None,
-                         relative_sd: float = 0.01) -> DataFrame:
-    """One row per column: a HyperLogLog++ estimate of its distinct non-NULL cells.
-
-    Cells are expanded to (column, value) pairs and sketched per column, so
-    each task keeps one small sketch per column and the shuffle moves only
-    sketches, whatever the data size. At the default relative standard
-    deviation of 1% an estimate is within 5% with overwhelming probability;
-    small counts use linear counting, and counts of 0 and 1 are exact.
+                         relative_sd: float = 0.03, buckets: int = 16) -> DataFrame:
+    """One row per column: an estimate of its distinct non-NULL cells.
+
+    Cells are expanded to (column, value) pairs and split into ``buckets``
+    disjoint value buckets by a 32-bit Murmur3 hash, which is independent of
+    the 64-bit hash inside the sketches. Each (column, bucket) is sketched with
+    HyperLogLog++ at ``relative_sd``; each value lands in exactly one bucket,
+    so the bucket estimates add up to the column's. The independent bucket
+    errors average out (about relative_sd / sqrt(buckets) overall, well inside
+    5%), small buckets are counted exactly by linear counting, and the final
+    merge of per-task sketches is spread over columns x buckets reducers
+    instead of one reducer per column. Counts of 0 and 1 are exact and the
+    result does not depend on row order.
     """
     names = list(df.columns if columns is None else columns)
-    sketches = (_to_long(df, names)
-                .groupBy("column_name")
-                .agg(F.approx_count_distinct("value", relative_sd).cast("double").alias("estimated_distinct")))
+    bucket = F.pmod(F.hash(F.col("value")), F.lit(buckets))
+    per_bucket = (_to_long(df, names)
+                  .groupBy("column_name", bucket.alias("bucket"))
+                  .agg(F.approx_count_distinct("value", relative_sd).alias("d")))
+    per_column = per_bucket.groupBy("column_name").agg(F.sum("d").cast("double").alias("estimated_distinct"))
     order = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
-    return F.broadcast(order).join(sketches, "column_name", "left").select(
+    return F.broadcast(order).join(per_column, "column_name", "left").select(
         "column_name", F.coalesce(F.col("estimated_distinct"), F.lit(0.0)).alias("estimated_distinct"))
 
 

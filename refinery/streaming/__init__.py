@@ -1,0 +1 @@
+"""Incremental silver from landed files with Structured Streaming (``incremental``)."""

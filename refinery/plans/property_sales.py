@@ -102,7 +102,10 @@ def size_band(sqft_lot: Column) -> Column:
 
 
 def add_derived(df: DataFrame, as_of: _dt.date | str | None, typed: dict | None = None) -> DataFrame:
-    """Append age, renovated flag, basement flag and size band from typed columns."""
+    """Append (or replace) age, renovated flag, basement flag and size band from typed columns.
+
+    Use it to restate stored silver at another run date without cleaning again.
+    """
     t = typed or {c: X.col(c) for c in ("yr_built", "yr_renovated", "sqft_basement", "sqft_lot")}
     return df.withColumns({
         "idade_imovel": derive.years_since(t["yr_built"], as_of),
@@ -132,6 +135,7 @@ def _all(conds: list[Column]) -> Column:
 
 OUTCOME = "outcome"
 
+
 def classify(raw: DataFrame, keep_half_floors: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Tag every raw row with its outcome: ``kept`` or the first step that drops it.
 

@@ -167,3 +167,12 @@ def test_standalone_operators(spark):
                                                     _row(floors="1.5", sqft_basement=None),
                                                     _row(floors="abc")]))
     assert [r["floors"] for r in floors.collect()] == [1.0, 1.5, None]
+
+
+def test_derived_columns_restate_stored_silver(spark, sf_small):
+    snap = spark.read.parquet(f"{sf_small}/sales_silver_snapshot.parquet")
+    derived = ["idade_imovel", "foi_renovado", "tem_porao", "classificacao_tamanho_imovel"]
+    again = P.add_derived(snap.drop(*derived), "2026-06-24").select(snap.columns)
+    assert again.exceptAll(snap).count() == 0 and snap.exceptAll(again).count() == 0
+    later = P.add_derived(snap, "2030-01-01")
+    assert later.where("idade_imovel <> 2030 - yr_built").count() == 0

@@ -44,11 +44,15 @@ def shared_dir(spark: SparkSession) -> str:
     setting is required, since a machine-local folder would not survive the
     loss of an executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except (AttributeError, NotImplementedError):
+        sc = None  # a remote session: only the setting can name the folder
+    current = (sc.getCheckpointDir() if sc is not None else None) or configured
     if current:
         return current
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares")
     folder = tempfile.mkdtemp(prefix="refinery-")
     sc.setCheckpointDir(folder)
@@ -81,7 +85,11 @@ def spread(df: DataFrame) -> DataFrame:
     inputs already scan as many partitions, so for them this adds nothing,
     in particular no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df  # a remote session exposes no partition counts; leave the scan as it is
+    if partitions < cores:
         return df.repartition(cores)
     return df

@@ -113,6 +113,12 @@ def parse_landed(lines: DataFrame) -> DataFrame:
     return csv_lines.parse_by_header(lines, P.RAW_COLUMNS)
 
 
+def parse_landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Landed CSV files read straight from storage, cells bound by each file's own header."""
+    lines = csv_lines.lines_from_text(spark.read.text(landing))
+    return csv_lines.parse_by_header(lines, P.RAW_COLUMNS, header_col="is_header")
+
+
 def land_bronze(lines: DataFrame, storage: Storage) -> DataFrame:
     """Write the landed rows to bronze as CSV with a header, replacing the last copy; return it read back."""
     files.write_csv(parse_landed(lines), storage.bronze, header=True)

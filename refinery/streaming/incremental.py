@@ -1,14 +1,13 @@
-"""Silver built incrementally as landed files arrive, with Structured Streaming.
-
-The landing folder receives one Parquet file of lines per landed CSV file
-(``file_name``, ``line_no``, ``line``), partitioned by ``file_name``. A file
-stream picks up new files in arrival order; each micro-batch holds whole files,
-so a file's header is always in the same batch as its data lines. The batch is
-parsed by header and cleaned as in the batch job, and its silver rows are
-written to a folder named for the batch. Progress lives in the checkpoint: a
-batch that is replayed after a crash rewrites the same folder, so no file is
-processed twice or skipped, and a restart resumes after the last committed
-batch. Reading the silver folder gives every batch's rows.
+"""Silver built incrementally as landed CSV files arrive, with Structured Streaming.
+
+A text file stream picks up new files in the landing folder in arrival order;
+each micro-batch holds whole files, so a file's header (its first line) is
+always in the same batch as its data lines. The batch is parsed by header and
+cleaned as in the batch job, and its silver rows are written to a folder named
+for the batch. Progress lives in the checkpoint: a batch that is replayed
+after a crash rewrites the same folder, so no file is processed twice or
+skipped, and a restart resumes after the last committed batch. Reading the
+silver folder gives every batch's rows.
 """
 
 from __future__ import annotations
@@ -16,22 +15,12 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.operators import derive
-from refinery.plans import layers
 from refinery.plans import property_sales as P
 from refinery.session import join_path
-from refinery.sources import files
-
-# Schema of the landing folder: the lines of each landed file.
-LANDED_LINES_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-])
+from refinery.sources import csv_lines, files
 
 BATCH_COLUMN = "stream_batch"
 
@@ -46,12 +35,13 @@ def start_silver_stream(spark: SparkSession, landing_dir: str, silver_dir: str,
     ``as_of`` is fixed for the whole stream.
     """
     as_of = derive.resolve_as_of(as_of)
-    source = (spark.readStream.schema(LANDED_LINES_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_dir))
+    source = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(landing_dir)
+              .select("value", "_metadata"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        silver = P.silver_clean(layers.parse_landed(batch), as_of)
+        lines = csv_lines.lines_from_text(batch)
+        raw = csv_lines.parse_by_header(lines, P.RAW_COLUMNS, header_col="is_header")
+        silver = P.silver_clean(raw, as_of)
         files.write_parquet(silver, join_path(silver_dir, f"{BATCH_COLUMN}={batch_id}"))
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)

@@ -108,3 +108,17 @@ def test_bronze_round_trip_keeps_cells(spark, sf_small, scratch):
     again = layers.land_bronze(lines, storage).collect()
     parsed = layers.parse_landed(lines).collect()
     assert as_bag(first) == as_bag(parsed) == as_bag(again)
+
+
+def test_landed_text_files_parse_like_the_lines(spark, sf_small, scratch):
+    lines = spark.read.parquet(f"{sf_small}/property_sales_csv_lines.parquet")
+    landing = f"{scratch}/landing"
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.partitionBy("file_name").text(landing))
+    # Small files are packed several to a split and large ones cut into many: both must keep headers right.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = layers.parse_landed_files(spark, landing).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert as_bag(got) == as_bag(layers.parse_landed(lines).collect())

@@ -13,8 +13,9 @@ from tests.helpers import as_bag
 
 
 def _land(lines, landing):
-    (lines.repartition("file_name").select(*[f.name for f in S.LANDED_LINES_SCHEMA.fields])
-     .write.mode("append").partitionBy("file_name").parquet(landing))
+    # One text file per landed file, its lines in order.
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.mode("append").partitionBy("file_name").text(landing))
 
 
 def test_restart_gives_batch_result(spark, sf_small, scratch):

@@ -187,23 +187,23 @@ FROM ({silver_outcomes_sql(source, keep_half_floors)}) o WHERE outcome = 'kept'
 """
 
 
-_PINNED_YEAR = int(PINNED_RUN_DATE[:4])
+PINNED_RUN_YEAR = int(PINNED_RUN_DATE[:4])
 
 # Silver rows over the raw records at the pinned run date.
-SILVER_CLEAN_SQL = silver_sql(as_of_year=_PINNED_YEAR)
+SILVER_CLEAN_SQL = silver_sql(as_of_year=PINNED_RUN_YEAR)
 
 
 # Cells of a landed CSV line: commas inside double quotes are shielded before
 # the split (segments between quotes alternate outside and inside), an empty
 # unquoted field is NULL and a quoted one keeps its text without the quotes.
-_LINE_CELLS_SQL = """list_transform(
+LINE_CELLS_SQL = """list_transform(
   string_split(array_to_string(list_transform(string_split(line, '"'),
       lambda seg, i: CASE WHEN i % 2 = 0 THEN chr(2) || replace(seg, ',', chr(1)) || chr(2) ELSE seg END), ''), ','),
   lambda f: CASE WHEN f = '' THEN NULL ELSE replace(replace(f, chr(2), ''), chr(1), ',') END)"""
 
 # Landed lines parsed into raw rows, each cell bound by its own file's header; ``file_name`` is kept last.
 LANDED_ROWS_SQL = f"""
-WITH parsed AS (SELECT file_name, line_no, {_LINE_CELLS_SQL} AS cells FROM property_sales_csv_lines),
+WITH parsed AS (SELECT file_name, line_no, {LINE_CELLS_SQL} AS cells FROM property_sales_csv_lines),
 h AS (SELECT file_name, cells AS names FROM parsed WHERE line_no = 1),
 d AS (SELECT file_name, cells FROM parsed WHERE line_no > 1)
 SELECT {", ".join(f"d.cells[list_position(h.names, '{c}')] AS {_q(c)}" for c in _RAW)}, file_name

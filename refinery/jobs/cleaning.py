@@ -326,7 +326,7 @@ RULE_VIOLATION_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS rule, count_if(NOT coalesce({cond}, false)) AS n_failed FROM {_S}"
     for name, cond in _RULE_CONDITIONS.items())
 
-DERIVE_AGE_SQL = (f"SELECT {_COLS}, CAST({jobs._PINNED_YEAR} - {jobs.sql_integer('yr_built', 'INTEGER')} AS INTEGER) "
+DERIVE_AGE_SQL = (f"SELECT {_COLS}, CAST({jobs.PINNED_RUN_YEAR} - {jobs.sql_integer('yr_built', 'INTEGER')} AS INTEGER) "
                   f"AS idade_imovel FROM {_S}")
 DERIVE_RENOVATED_SQL = f"SELECT {_COLS}, coalesce({_RENOVATED} > 0, false) AS foi_renovado FROM {_S}"
 DERIVE_BASEMENT_SQL = f"SELECT {_COLS}, coalesce({jobs.sql_number('sqft_basement')} > 0, false) AS tem_porao FROM {_S}"
@@ -336,7 +336,7 @@ DERIVE_SIZE_BAND_SQL = (f"SELECT {_COLS}, CASE WHEN {_LOT} <= 5000 THEN 'pequeno
                         f"AS classificacao_tamanho_imovel FROM {_S}")
 
 SILVER_CLEAN_SQL = jobs.SILVER_CLEAN_SQL
-SILVER_CLEAN_HALF_FLOORS_SQL = jobs.silver_sql(as_of_year=jobs._PINNED_YEAR, keep_half_floors=True)
+SILVER_CLEAN_HALF_FLOORS_SQL = jobs.silver_sql(as_of_year=jobs.PINNED_RUN_YEAR, keep_half_floors=True)
 SILVER_BAND_COUNTS_SQL = (f"SELECT classificacao_tamanho_imovel, count(*) AS n FROM ({SILVER_CLEAN_SQL}) "
                           "GROUP BY classificacao_tamanho_imovel")
 SILVER_REJECTS_SQL = (f"SELECT {_COLS}, outcome AS rule FROM ({jobs.silver_outcomes_sql()}) o "

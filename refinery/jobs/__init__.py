@@ -16,9 +16,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.operators import clean
 from refinery.plans import property_sales as P
 from refinery.session import read_table, spread
-from refinery.sources import files
 
 # The run date the jobs use unless the session overrides it: the first
 # scheduled run of the daily pipeline.
@@ -30,6 +30,7 @@ SNAPSHOT_TABLE = "sales_silver_snapshot"
 
 
 def run_date(spark: SparkSession) -> _dt.date:
+    """The run date: ``refinery.asOf`` when the session sets it, else the pinned date."""
     return _dt.date.fromisoformat(spark.conf.get("refinery.asOf", PINNED_RUN_DATE))
 
 
@@ -40,8 +41,6 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stripped_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records with all whitespace removed from every cell."""
-    from refinery.operators import clean
-
     return clean.strip_whitespace(raw(spark, data_dir))
 
 
@@ -55,16 +54,6 @@ def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SNAPSHOT_TABLE)
 
 
-def stored_snapshot(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """The earlier silver written as a Parquet dataset at ``target`` and read back."""
-    snap = snapshot(spark, data_dir)
-    files.write_parquet(snap, target)
-    return files.read_parquet(spark, target, snap.schema)
-
-
-__all__ = ["P", "PINNED_RUN_DATE", "lines", "raw", "run_date", "snapshot", "stripped_raw"]
-
-
 # -- DuckDB statements of the same results ----------------------------------------------------------
 #
 # These fragments restate the cleaning in DuckDB SQL over the input tables

@@ -124,7 +124,7 @@ class JdbcTarget:
     driver: str
     schema_name: str
     table: str
-    properties: Mapping[str, str] = None
+    properties: Mapping[str, str] | None = None
 
     @property
     def dbtable(self) -> str:

@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refinery.functions import text as X
 from refinery.operators import derive
+from refinery.operators.rules import KEPT
 from refinery.plans import property_sales as P
 from refinery.session import join_path
 from refinery.sources import csv_lines, files, serving
@@ -105,6 +107,11 @@ class Storage:
     def quarantine(self) -> str:
         return join_path(self.base, "quarantine", "property_sales")
 
+    @property
+    def tagged(self) -> str:
+        """Every raw row of the last silver run with its outcome, kept for deriving silver and the quarantine."""
+        return join_path(self.base, "work", "silver_tagged")
+
 
 # -- bronze --------------------------------------------------------------------------------------
 
@@ -154,12 +161,32 @@ def read_silver(spark: SparkSession, storage: Storage, schema: T.StructType,
 
 def publish_silver(raw: DataFrame, storage: Storage, as_of: _dt.date | str | None = None,
                    quarantine: bool = False) -> DataFrame:
-    """Clean raw rows to silver and store all four layouts; optionally store the rejected rows too."""
-    silver = P.silver_clean(raw, as_of)
-    stored = write_silver(silver, storage, silver.schema)
-    if quarantine:
-        files.write_parquet(P.silver_rejects(raw), storage.quarantine)
-    return stored
+    """Clean raw rows to silver and store all four layouts; optionally store the rejected rows too.
+
+    With ``quarantine`` the rows are classified once: a tagged dataset holds,
+    per raw row, its outcome and either its typed silver cells or its raw
+    cells and first failing step. Silver and the quarantine are then read
+    from it (nested-column pruning reads only the side each needs), so the
+    CPU-heavy classification never runs twice.
+    """
+    as_of = derive.resolve_as_of(as_of)
+    if not quarantine:
+        silver = P.silver_clean(raw, as_of)
+        return write_silver(silver, storage, silver.schema)
+    spark = raw.sparkSession
+    tagged = P.classify(raw)
+    kept = F.col(P.OUTCOME) == F.lit(KEPT)
+    raw_cells = [X.col(c) for c in raw.columns] + [F.col(P.OUTCOME).alias("rule")]
+    packed = tagged.select(
+        F.col(P.OUTCOME),
+        F.when(kept, F.struct(*P.silver_columns(raw.columns, as_of))).alias("silver"),
+        F.when(~kept, F.struct(*raw_cells)).alias("rejected"))
+    files.write_parquet(packed, storage.tagged)
+    stored = spark.read.parquet(storage.tagged)
+    silver = stored.where(F.col(P.OUTCOME) == F.lit(KEPT)).select("silver.*")
+    result = write_silver(silver, storage)
+    files.write_parquet(stored.where(F.col(P.OUTCOME) != F.lit(KEPT)).select("rejected.*"), storage.quarantine)
+    return result
 
 
 def layout_consistency(spark: SparkSession, storage: Storage, expected: DataFrame) -> DataFrame:

@@ -119,7 +119,10 @@ def test_publish_and_rerun_replace_silver(spark, sf_small, snapshot, scratch):
     assert as_bag(stored) == as_bag(expected.collect()) == as_bag(again)
     ages = {d for d in os.listdir(storage.silver("idade_imovel")) if "=" in d}
     assert ages == {f"idade_imovel={r[0]}" for r in expected.select("idade_imovel").distinct().collect()}
-    assert spark.read.parquet(storage.quarantine).count() == raw.count() - expected.count()
+    quarantined = spark.read.parquet(storage.quarantine)
+    assert quarantined.count() == raw.count() - expected.count()
+    assert as_bag(quarantined.collect()) == as_bag(P.silver_rejects(raw).collect())
+    assert layers.read_silver(spark, storage, P.SILVER_SCHEMA).schema.simpleString() == P.SILVER_SCHEMA.simpleString()
 
 
 def test_medallion_full_run_and_single_layer_reruns(spark, sf_small, scratch):

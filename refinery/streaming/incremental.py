@@ -61,3 +61,13 @@ def run_until_caught_up(spark: SparkSession, landing_dir: str, silver_dir: str,
 def read_stream_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     """All silver rows the stream has appended, with the silver schema."""
     return spark.read.parquet(silver_dir).select(*[f.name for f in P.SILVER_SCHEMA.fields])
+
+
+def compact_stream_silver(spark: SparkSession, silver_dir: str, target: str) -> DataFrame:
+    """Rewrite every batch folder the stream appended into one silver dataset at ``target``.
+
+    Run it between stream runs (the stream keeps appending to ``silver_dir``);
+    ``target`` is replaced and read back with the silver schema.
+    """
+    files.write_parquet(read_stream_silver(spark, silver_dir), target)
+    return files.read_parquet(spark, target, P.SILVER_SCHEMA)

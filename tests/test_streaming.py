@@ -32,5 +32,7 @@ def test_restart_gives_batch_result(spark, sf_small, scratch):
     S.run_until_caught_up(spark, landing, silver, checkpoint, "2026-06-24", max_files_per_trigger=2)
 
     got = S.read_stream_silver(spark, silver)
-    expected = P.silver_clean(layers.parse_landed(lines), "2026-06-24")
-    assert as_bag(got.collect()) == as_bag(expected.collect())
+    expected = P.silver_clean(layers.parse_landed(lines), "2026-06-24").collect()
+    assert as_bag(got.collect()) == as_bag(expected)
+    compacted = S.compact_stream_silver(spark, silver, os.path.join(scratch, "compacted"))
+    assert as_bag(compacted.collect()) == as_bag(expected)

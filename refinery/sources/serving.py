@@ -105,12 +105,7 @@ def load_catalog_table(df: DataFrame, full_name: str, columns: Sequence[Declared
     """Check the input, then replace the table's rows with it, binding columns by name."""
     check_fits(df, columns)
     spark = df.sparkSession
-    view = "__refinery_load_" + full_name.replace(".", "_")
-    conform(df, columns).createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {full_name} BY NAME SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {full_name} BY NAME SELECT * FROM {{source}}", source=conform(df, columns))
     return spark.table(full_name)
 
 

@@ -2,10 +2,11 @@
 
 Every writer replaces the target's earlier contents. Partitioned writes use
 static overwrite, so a value the new data lacks leaves no directory behind,
-and rebalance their rows on the partition columns first: adaptive execution
-then cuts a hot value (most homes were never renovated) into several
-files of the advisory size instead of one task writing it all, and no task
-writes one small file per partition value.
+and by default rebalance their rows on the partition columns first: adaptive
+execution then cuts a hot value (most homes were never renovated) into
+several files of the advisory size instead of one task writing it all, and
+no task writes one small file per partition value. A layout with only a
+handful of values can skip that shuffle (``rebalance=False``).
 """
 
 from __future__ import annotations

@@ -27,7 +27,7 @@ from refinery.session import read_table
 DEPTH = 3
 CONTEXTS = 32**DEPTH
 # Words whose counts every task holds; the others meet their counts in a join.
-FREQUENT_WORDS = 250_000
+FREQUENT_WORDS = 150_000
 # Distinct words a task gathers before it passes their counts on, and bytes it scores at a time.
 GATHERED_WORDS = 500_000
 CHUNK_BYTES = 4_000_000
@@ -72,35 +72,43 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
+def _chance_of_one(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The mixed chance of a 1 in every deepest context, from the counts of both outcomes.
+
+    The first axes are the context bytes, the farthest first; any further
+    axes hold decisions with trees of their own.
+    """
+    # Summing over the farthest byte gives the counts one depth up.
+    depths = [(zeros, ones)]
+    for axis in range(DEPTH):
+        depths.append(tuple(n.sum(axis=axis, keepdims=True) for n in depths[-1]))
+    own = [_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi) for a, b in depths]
+    # A context never seen estimates as the one that is a byte shorter.
+    estimates = [(depths[-1][1] + 0.5) / (sum(depths[-1]) + 1)]
+    for a, b in depths[-2::-1]:
+        estimates.insert(0, np.where(a + b > 0, (b + 0.5) / (a + b + 1), estimates[0]))
+    weighted, mixed = own[0], estimates[0]
+    for depth in range(1, DEPTH + 1):
+        weighted = np.logaddexp(own[depth], weighted.sum(axis=depth - 1, keepdims=True)) - np.log(2)
+        share = np.exp(own[depth] - np.log(2) - weighted)
+        mixed = share * estimates[depth] + (1 - share) * mixed
+    return mixed
+
+
 def context_tree_model(counts: np.ndarray) -> np.ndarray:
     """log10 probability of every byte in every deepest context, from the counts of each (context, byte)."""
-    # Axes: the bytes back from the farthest to the nearest, then the byte's leading bits.
-    nodes = counts.reshape(*[32] * DEPTH, 256).astype(np.float64)
-    levels = []
-    while nodes.shape[-1] > 1:
-        levels.append(nodes.reshape(*nodes.shape[:-1], -1, 2))
-        nodes = levels[-1].sum(axis=-1)
-    table = np.zeros((*[32] * DEPTH, 1))
-    for taken in reversed(levels):
-        # From the farthest context byte on, summing over it gives the counts one depth up.
-        depths = [taken]
-        for axis in range(DEPTH):
-            depths.append(depths[-1].sum(axis=axis, keepdims=True))
-        zeros, ones = zip(*[(d[..., 0], d[..., 1]) for d in depths])
-        own = [_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi) for a, b in zip(zeros, ones)]
-        # A context never seen estimates as the one that is a byte shorter.
-        estimates = [(ones[-1] + 0.5) / (zeros[-1] + ones[-1] + 1)]
-        for a, b in list(zip(zeros, ones))[-2::-1]:
-            estimates.insert(0, np.where(a + b > 0, (b + 0.5) / (a + b + 1), estimates[0]))
-        weighted, mixed = own[0], estimates[0]
-        for depth in range(1, DEPTH + 1):
-            deeper = weighted.sum(axis=depth - 1, keepdims=True)
-            weighted = np.logaddexp(own[depth], deeper) - np.log(2)
-            share = np.exp(own[depth] - np.log(2) - weighted)
-            mixed = share * estimates[depth] + (1 - share) * mixed
-        steps = np.stack([np.log10(1 - mixed), np.log10(mixed)], axis=-1)
-        table = (table[..., None] + steps).reshape(*[32] * DEPTH, -1)
-    return table.reshape(-1).astype(np.float32)
+    contexts = [32] * DEPTH
+    table = np.zeros((*contexts, 1), np.float32)
+    for bit in range(8):
+        # Both outcomes of the decision after every choice of the byte's leading bits.
+        taken = counts.reshape(*contexts, 2**bit, 2, -1).sum(axis=-1)
+        table = np.repeat(table, 2, axis=-1)
+        for at in range(0, 2**bit, 16):
+            some = taken[..., at: at + 16, :].astype(np.float64)
+            one = _chance_of_one(some[..., 0], some[..., 1])
+            table[..., 2 * at: 2 * at + 32: 2] += np.log10(1 - one)
+            table[..., 2 * at + 1: 2 * at + 32: 2] += np.log10(one)
+    return table.reshape(-1)
 
 
 def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:

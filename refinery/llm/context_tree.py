@@ -158,8 +158,16 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_train, n_distinct = totals
     scale = float(np.log10(n_train + 0.5 * (n_distinct + 1)))
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    least = (int(frequent["n"].iloc[-1]), frequent["word"].iloc[-1]) if len(frequent) else (0, "")
+    # Words are frequent down to a magnitude that at most FREQUENT_WORDS words reach.
+    magnitude = F.floor(F.log2("n") * 8)
+    sizes = {r["magnitude"]: r["count"] for r in words.groupBy(magnitude.alias("magnitude")).count().collect()}
+    room, least = FREQUENT_WORDS, max(sizes, default=0) + 1
+    for m in sorted(sizes, reverse=True):
+        room -= sizes[m]
+        if room < 0:
+            break
+        least = m
+    frequent = words.where(magnitude >= least).toPandas()
     seen = counts.where("cell >= 0").select("cell", "n").toPandas()
     cells = np.zeros(CONTEXTS * 256, np.int64)
     cells[seen["cell"]] = seen["n"]
@@ -186,7 +194,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     kept = [c for c in docs.columns if c not in added and c != text_col]
     rows = store(docs.select(*kept, text_col, scored(F.col(text_col)).alias("row")).select(
         F.struct(*kept).alias("kept") if kept else F.lit(None).cast("string").alias("kept"), "row.*").withColumn("id", F.monotonically_increasing_id()), "scored-texts")
-    others = words.where((F.col("n") < least[0]) | (F.col("n") == least[0]) & (F.col("word") > least[1]))
+    others = words.where(magnitude < least)
     rare = rows.select("id", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("id").agg(
         F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"))
     whole = rows.drop("rare").join(rare, "id", "left")

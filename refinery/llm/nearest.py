@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from refinery.llm.storage import store
+from refinery.llm.storage import hashed_sample, store
 from refinery.session import read_table
 
 TOP = 20
-# Vectors that the partition is learned from: those with the smallest hash of their id.
+# About how many vectors the partition is learned from, drawn by a hash of their id.
 SAMPLE_ROWS = 8_000
 PARTS = 32
 PROBES = 24
@@ -170,7 +170,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, id_col: str = "vec_id"
     spark = rows.sparkSession
     schema = "query_id long, vec_id long, score double"
     usable = store(usable_vectors(rows, id_col, vector_col), "vectors")
-    sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()["vector"]
+    sample = hashed_sample(usable, "id", sample_rows).select("vector").toPandas()["vector"]
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = int(sample.map(len).mode()[0])

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.storage import store
+from refinery.llm.storage import hashed_sample, store
 from refinery.session import read_table
 
 # Labelled documents that the model is fitted on, drawn by a hash of their id, and words it may weigh.
@@ -109,13 +109,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                    label_col: str = "toxic", max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks 1 or 0.
 
-    At most ``max_documents`` labelled ids take part, those with the smallest
-    hash. An id labelled both ways counts as 1; NULL ids and labels are left
+    About ``max_documents`` labelled ids take part, drawn by their hash. An id labelled both ways counts as 1; NULL ids and labels are left
     out. Without labels of both kinds, every document scores the share of 1.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
         "id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
-    drawn = known.orderBy(F.xxhash64("id"), "id").limit(max_documents)
+    drawn = hashed_sample(known, "id", max_documents)
     sample = store(docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(
         F.broadcast(drawn), "id").select("text", "label"), "toxicity-sample")
     vocabulary = {w: i for i, w in enumerate(_telling_words(sample))}

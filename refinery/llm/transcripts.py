@@ -24,7 +24,7 @@ ROLES = ("system", "user", "assistant")
 # A role's first line of a turn, and its further lines.
 STATES = tuple(product(ROLES, (True, False)))
 # Most distinct steps and features that the model counts, the commonest first.
-MODEL_EVENTS = 20_000
+MODEL_EVENTS = 5_000
 TURNS = "array<struct<role:string,text:string>>"
 
 # Up to three words between optional decoration and a colon or a closing bracket.

@@ -48,10 +48,13 @@ class ByteBpe:
         self.byte_ids = [self.ids[bytes([b])] for b in range(256)]
         self.longest = max(map(len, self.ids))
         self.merges = {}
+        # The merge that makes each token: its rank and both sides. Single bytes have none.
+        self.made = {i: (-1, i, i) for i in self.byte_ids}
         for rank, merge in enumerate(model["merges"]):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             a, b = bytes(map(letters.__getitem__, a)), bytes(map(letters.__getitem__, b))
             self.merges[self.ids[a], self.ids[b]] = rank, self.ids[a + b]
+            self.made.setdefault(self.ids[a + b], (rank, self.ids[a], self.ids[b]))
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def pieces(self, text: str) -> Iterator[str]:
@@ -66,22 +69,54 @@ class ByteBpe:
         """The pre-tokens of a piece that is not a special token."""
         return _PRE_TOKEN.findall(piece)
 
+    def adjacent(self, left: int, right: int) -> bool:
+        """Whether two tokens side by side stay as they are when their bytes are merged afresh.
+
+        Takes their merges back, latest first, and looks whether the parts
+        that then meet at the border would have merged before that.
+        """
+        before = len(self.merges)
+        while True:
+            across = self.merges.get((left, right))
+            if across and across[0] < before:
+                return False
+            (left_rank, _, left_end), (right_rank, right_start, _) = self.made[left], self.made[right]
+            if left_rank > right_rank:
+                left, before = left_end, left_rank
+            elif right_rank >= 0:
+                # Of equal merges the leftmost goes first, so one across the border still precedes this one.
+                right, before = right_start, right_rank + 1
+            else:
+                return True
+
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one pre-token: the best-ranked pair is merged, leftmost first, until none is left."""
-        ids = [self.byte_ids[b] for b in word]
-        while len(ids) > 1:
-            best = min((self.merges[pair] for pair in zip(ids, ids[1:]) if pair in self.merges), default=None)
-            if best is None:
-                break
+        ids, merges = [self.byte_ids[b] for b in word], self.merges.get
+        none = len(self.merges), -1
+        while len(ids) > 200:
+            # In a very long word, all places of the best pair are merged in one pass.
+            best = min(merges(pair, none) for pair in zip(ids, ids[1:]))
+            if best is none:
+                return ids
             merged, at = [], 0
             while at < len(ids):
-                if at + 1 < len(ids) and self.merges.get((ids[at], ids[at + 1])) == best:
-                    merged.append(best[1])
-                    at += 2
-                else:
-                    merged.append(ids[at])
-                    at += 1
+                together = at + 1 < len(ids) and merges((ids[at], ids[at + 1])) == best
+                merged.append(best[1] if together else ids[at])
+                at += 1 + together
             ids = merged
+        # The merge of each token with the next, the lowest rank being the best.
+        pairs = [merges(pair, none) for pair in zip(ids, ids[1:])]
+        while pairs:
+            best = min(pairs)
+            if best is none:
+                break
+            at = pairs.index(best)
+            ids[at: at + 2] = [best[1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = merges((ids[at - 1], ids[at]), none)
+            if at < len(pairs):
+                pairs[at] = merges((ids[at], ids[at + 1]), none)
         return ids
 
 

@@ -3,8 +3,7 @@
 The encoding of every prefix of a word ends in exactly one token, and that
 token together with the one before it re-encodes to the same two tokens. So
 the last token of a prefix follows from the last tokens of shorter prefixes.
-Each batch inserts its new distinct words into a trie and walks it depth
-first: a prefix that many words share is settled once, and a word's ids are
+Each batch walks the trie of its new distinct words depth first: a prefix that many words share is settled once, and a word's ids are
 read back from its last token.
 """
 
@@ -21,63 +20,65 @@ from pyspark.sql import functions as F
 from refinery.llm.byte_bpe import ByteBpe, parsed, read_vocabulary
 from refinery.session import read_table
 
-# Encoded pieces and token pairs that a worker process remembers before it starts afresh.
-REMEMBERED = 1_000_000
+# Encoded pieces of text that a worker process remembers before it starts afresh.
+REMEMBERED = 800_000
 
 
 class TrieEncoder:
-    """Encodes words over a trie, remembering pieces of text and token pairs."""
+    """Encodes words over a trie, remembering pieces of text."""
 
     def __init__(self, bpe: ByteBpe):
         self.bpe = bpe
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.alone: dict[int, bool] = {}
+        # Lengths of the tokens that end in the same three bytes, longest first.
+        self.lengths: dict[bytes, list[int]] = {}
+        for token in sorted(bpe.ids, key=len, reverse=True):
+            if len(token) >= 3 and len(token) not in self.lengths.setdefault(token[-3:], []):
+                self.lengths[token[-3:]].append(len(token))
         self.encoded: dict[str, bytes] = {}
 
-    def _adjacent(self, before: int, token: int) -> bool:
-        """Whether the two tokens' bytes encode as these two tokens."""
-        pair = before, token
-        if pair not in self.pairs:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            self.pairs[pair] = self.bpe.merge(self.bpe.tokens[before] + self.bpe.tokens[token]) == [before, token]
-        return self.pairs[pair]
-
-    def _last_token(self, prefix: bytearray, last: list[int]) -> int:
-        """The last token of ``prefix``'s encoding, given those of all shorter prefixes."""
-        size = len(prefix)
-        for length in range(min(size, self.bpe.longest), 0, -1):
-            token = self.bpe.ids.get(bytes(prefix[size - length:]))
-            if token is None:
-                continue
-            if self._adjacent(last[size - length - 1], token) if length < size else self.bpe.merge(bytes(prefix)) == [token]:
-                return token
+    def _last_token(self, word: bytes, size: int, last: list[int]) -> int:
+        """The last token in the encoding of ``word[:size]``, given those of all shorter prefixes."""
+        ids, adjacent = self.bpe.ids, self.bpe.adjacent
+        for length in (*self.lengths.get(word[max(size - 3, 0): size], ()), 2, 1):
+            if length < size:
+                token = ids.get(word[size - length: size])
+                if token is not None and adjacent(last[size - length - 1], token):
+                    return token
+            elif length == size:
+                token = ids.get(word[:size])
+                if token is not None and self._encodes_alone(token):
+                    return token
         raise ValueError("the vocabulary lacks single bytes")
 
+    def _encodes_alone(self, token: int) -> bool:
+        if token not in self.alone:
+            self.alone[token] = self.bpe.merge(self.bpe.tokens[token]) == [token]
+        return self.alone[token]
+
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
-        """Token ids of every distinct word, each trie node visited once."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word:
-                node = node.setdefault(byte, {})
-            node[None] = word
-        encodings, prefix, last = {}, bytearray(), []
-        stack = [(0, None, trie)]
-        while stack:
-            depth, byte, node = stack.pop()
-            if byte is not None:
-                del prefix[depth - 1:], last[depth - 1:]
-                prefix.append(byte)
-                last.append(self._last_token(prefix, last))
-            for key, child in node.items():
-                if key is not None:
-                    stack.append((depth + 1, key, child))
-                    continue
-                ids, end = [], depth
-                while end:
-                    ids.append(last[end - 1])
-                    end -= len(self.bpe.tokens[ids[-1]])
-                encodings[child] = ids[::-1]
+        """Token ids of every distinct word.
+
+        Sorted words are their trie in depth-first order: the prefix that a
+        word shares with the one before it is the path that stays, and only
+        the nodes below it are new.
+        """
+        encodings, before, last = {}, b"", []
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared:]
+            for size in range(shared + 1, len(word) + 1):
+                last.append(self._last_token(word, size, last))
+            ids, end = [], len(word)
+            while end:
+                ids.append(last[end - 1])
+                end -= len(self.bpe.tokens[ids[-1]])
+            encodings[word] = ids[::-1]
+            before = word
         return encodings
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -98,7 +99,7 @@ def _encoder(source: str) -> TrieEncoder:
     return TrieEncoder(parsed(source))
 
 
-def _slices(texts: list[str], characters: int = 4_000_000) -> Iterator[list[str]]:
+def _slices(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about so many characters together, so that memory does not follow the batch."""
     part, size = [], 0
     for text in texts:

@@ -1,63 +1 @@
-"""Scalar column functions shared by the operators."""
-
-from refinery.functions.text import (
-    COMMA_DECIMAL,
-    COMPACT_TIMESTAMP_FORMAT,
-    COMPACT_TIMESTAMP_SHAPE,
-    DECIMAL_COMMA,
-    DIGITS_ONLY,
-    INTEGER_TEXT,
-    NUMBER_TEXT,
-    SIGNED_DECIMAL,
-    SIGNED_DECIMAL_POINT_OR_COMMA,
-    UNSIGNED_DECIMAL,
-    UNSIGNED_DECIMAL_POINT_OR_COMMA,
-    WHITESPACE_RUN,
-    as_column,
-    col,
-    floor_to_int,
-    has_fraction,
-    integer,
-    is_finite,
-    keep_ascii_digits,
-    matches,
-    number,
-    parse_compact_timestamp,
-    positive_flag,
-    repair_decimal_comma,
-    scrub_numeric_text,
-    shape_mask,
-    strip_all_whitespace,
-    truncate_to_int,
-)
-
-__all__ = [
-    "COMMA_DECIMAL",
-    "COMPACT_TIMESTAMP_FORMAT",
-    "COMPACT_TIMESTAMP_SHAPE",
-    "DECIMAL_COMMA",
-    "DIGITS_ONLY",
-    "INTEGER_TEXT",
-    "NUMBER_TEXT",
-    "SIGNED_DECIMAL",
-    "SIGNED_DECIMAL_POINT_OR_COMMA",
-    "UNSIGNED_DECIMAL",
-    "UNSIGNED_DECIMAL_POINT_OR_COMMA",
-    "WHITESPACE_RUN",
-    "as_column",
-    "col",
-    "floor_to_int",
-    "has_fraction",
-    "integer",
-    "is_finite",
-    "keep_ascii_digits",
-    "matches",
-    "number",
-    "parse_compact_timestamp",
-    "positive_flag",
-    "repair_decimal_comma",
-    "scrub_numeric_text",
-    "shape_mask",
-    "strip_all_whitespace",
-    "truncate_to_int",
-]
+"""Column expressions that read and reshape raw text cells (see :mod:`refinery.functions.text`)."""

@@ -15,27 +15,28 @@ from pyspark.sql import functions as F
 WHITESPACE_CHARS = " \t\n\x0b\f\r"
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 
+# Patterns end in \z, the very end of the text: $ would also match before a
+# trailing line separator, U+0085 and U+2028 included.
+
 # ASCII digits, optionally followed by a point and ASCII digits ("3", "2.25").
-UNSIGNED_DECIMAL = r"^[0-9]+([.][0-9]+)?$"
+UNSIGNED_DECIMAL = r"^[0-9]+([.][0-9]+)?\z"
 # As UNSIGNED_DECIMAL, but the separator may also be a comma ("2,5").
-UNSIGNED_DECIMAL_POINT_OR_COMMA = r"^[0-9]+([.,][0-9]+)?$"
-# ASCII digits, a comma and ASCII digits: a decimal comma to repair.
-DECIMAL_COMMA = r"^[0-9]+,[0-9]+$"
+UNSIGNED_DECIMAL_POINT_OR_COMMA = r"^[0-9]+([.,][0-9]+)?\z"
 # Digits with an optional comma part, the second price format class.
-COMMA_DECIMAL = r"^[0-9]+(,[0-9]+)?$"
+COMMA_DECIMAL = r"^[0-9]+(,[0-9]+)?\z"
 # An optional minus sign, ASCII digits, optionally a point and ASCII digits.
-SIGNED_DECIMAL = r"^-?[0-9]+([.][0-9]+)?$"
+SIGNED_DECIMAL = r"^-?[0-9]+([.][0-9]+)?\z"
 # As SIGNED_DECIMAL, with a point or a comma as the separator.
-SIGNED_DECIMAL_POINT_OR_COMMA = r"^-?[0-9]+([.,][0-9]+)?$"
+SIGNED_DECIMAL_POINT_OR_COMMA = r"^-?[0-9]+([.,][0-9]+)?\z"
 # One or more ASCII digits and nothing else.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 # Integer text: an optional sign and ASCII digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Number text: an optional sign, ASCII digits with an optional fraction and an
 # optional exponent, or the words NaN and Infinity.
-NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity)$"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 # Eight digits, an upper-case T and six digits: the shape of a sale date.
-COMPACT_TIMESTAMP_SHAPE = r"^[0-9]{8}T[0-9]{6}$"
+COMPACT_TIMESTAMP_SHAPE = r"^[0-9]{8}T[0-9]{6}\z"
 # The sale-date layout understood by the timestamp parser.
 COMPACT_TIMESTAMP_FORMAT = "yyyyMMdd'T'HHmmss"
 
@@ -68,7 +69,7 @@ def matches(c: Column | str, pattern: str) -> Column:
 
 def repair_decimal_comma(c: Column | str) -> Column:
     """Turn the comma of digits-comma-digits text into a point; leave other text alone."""
-    return F.regexp_replace(as_column(c), r"^([0-9]+),([0-9]+)$", "$1.$2")
+    return F.regexp_replace(as_column(c), r"^([0-9]+),([0-9]+)\z", "$1.$2")
 
 
 def keep_ascii_digits(c: Column | str) -> Column:

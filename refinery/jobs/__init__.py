@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.operators import clean
 from refinery.plans import property_sales as P
-from refinery.session import read_table, spread
+from refinery.session import read_table
 
 # The run date the jobs use unless the session overrides it: the first
 # scheduled run of the daily pipeline.
@@ -35,8 +35,8 @@ def run_date(spark: SparkSession) -> _dt.date:
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw property-sale records, as exported, spread over every core."""
-    return spread(read_table(spark, data_dir, RAW_TABLE))
+    """The raw property-sale records, as exported."""
+    return read_table(spark, data_dir, RAW_TABLE)
 
 
 def stripped_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def stripped_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV export files, one row per line."""
-    return spread(read_table(spark, data_dir, LINES_TABLE))
+    return read_table(spark, data_dir, LINES_TABLE)
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def sql_strip(x: str) -> str:
 STRIPPED_RAW_SQL = "SELECT " + ", ".join(f"{sql_strip(_q(c))} AS {_q(c)}" for c in _RAW) + " FROM property_sales_raw"
 
 
-def silver_outcomes_sql(source: str = "property_sales_raw", keep_half_floors: bool = False) -> str:
+def silver_outcomes_sql(source: str = "property_sales_raw") -> str:
     """DuckDB: every raw row with its raw cells, typed values ``t_*`` and ``outcome``."""
     gated = [c for c in _RAW if c not in P.UNGATED_COLUMNS]
     doubles = [c for c in _RAW if P.SILVER_TYPES[c] == P.T.DoubleType() and c not in ("price", "long")]
@@ -114,7 +114,7 @@ def silver_outcomes_sql(source: str = "property_sales_raw", keep_half_floors: bo
     gate = " AND ".join(f"regexp_matches(s_{c}, '^[0-9]+([.][0-9]+)?$')" for c in gated)
     half = (f"CASE WHEN {sql_has_fraction('floors_raw')} AND t_sqft_basement <= 0 "
             f"THEN floor(floors_raw) ELSE floors_raw END")
-    floors = half if keep_half_floors else sql_truncate_to_int(f"({half})")
+    floors = sql_truncate_to_int(f"({half})")
     typed = ["t_" + c for c in _RAW]
     steps = [
         ("drop_null_rows", " AND ".join(f"{_q(c)} IS NOT NULL" for c in _RAW)),
@@ -153,7 +153,7 @@ b AS (SELECT *,
   {sql_number('price_text')} AS t_price,
   {sql_number('long_text')} AS t_long,
   TRY_CAST(id_text AS BIGINT) AS t_id,
-  {floors} AS t_floors,
+  {floors} AS t_floors, {half} AS half_floors,
   waterfront_code > 0 AS t_waterfront,
   s_zipcode AS t_zipcode,
   {", ".join(f"{sql_floor_to_int('n_' + c)} AS t_{c}" for c in P.FLOORED_COLUMNS)}
@@ -164,7 +164,7 @@ SELECT *, CASE {case} ELSE 'kept' END AS outcome FROM b
 
 def silver_sql(source: str = "property_sales_raw", as_of_year: int = 2026, keep_half_floors: bool = False) -> str:
     """DuckDB: silver rows with the silver column names, types and the derived columns."""
-    cols = ", ".join(f"t_{c} AS {_q(c)}" for c in _RAW)
+    cols = ", ".join(("half_floors" if c == "floors" and keep_half_floors else f"t_{c}") + f" AS {_q(c)}" for c in _RAW)
     return f"""
 SELECT {cols},
   CAST({as_of_year} - t_yr_built AS INTEGER) AS idade_imovel,
@@ -172,7 +172,7 @@ SELECT {cols},
   coalesce(t_sqft_basement > 0, false) AS tem_porao,
   CASE WHEN t_sqft_lot <= 5000 THEN 'pequeno' WHEN t_sqft_lot > 5000 AND t_sqft_lot <= 10000 THEN 'medio'
        ELSE 'grande' END AS classificacao_tamanho_imovel
-FROM ({silver_outcomes_sql(source, keep_half_floors)}) o WHERE outcome = 'kept'
+FROM ({silver_outcomes_sql(source)}) o WHERE outcome = 'kept'
 """
 
 

@@ -209,7 +209,7 @@ def silver_clean_half_floors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows per lot-size band."""
-    return P.band_counts(silver_clean(spark, data_dir))
+    return P.kept_band_counts(jobs.raw(spark, data_dir))
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Publishing jobs: silver layouts, the serving table and gold, each written and read back.
 
 Every job writes under a new folder of the session's shared folder, so runs
-never collide, and returns what it reads back from storage. The database
-serving table is reached over JDBC; without a configured database
-(``refinery.serving.url`` and ``refinery.serving.driver``) the jobs use an
-embedded in-memory Derby database inside the Spark JVM, which only that
-process sees and which suits local runs only.
+never collide, and returns what it reads back from storage. The serving table
+lies in a database reached over JDBC if ``refinery.serving.url`` and
+``refinery.serving.driver`` name one, else in Spark's catalog. Jobs take its
+name; without one, each run gets a table of its own, so what a job returned
+does not change when another one runs.
 """
 
 from __future__ import annotations
@@ -21,14 +21,16 @@ from refinery.session import join_path, run_dir, shared_dir
 from refinery.sources import files, object_store, serving
 
 
-def serving_table(spark: SparkSession, table: str = layers.GOLD_TABLE) -> layers.ServingTable:
+def serving_table(spark: SparkSession, table: str | None = None) -> layers.ServingTable:
     """The serving table: in the database named by session settings, else in Spark's catalog.
 
     ``refinery.serving.url`` and ``refinery.serving.driver`` (with optional
     ``refinery.serving.user`` and ``refinery.serving.password``) select a
     database reached over JDBC. Without them the table is declared in the
-    session's catalog and stored under the shared folder.
+    session's catalog and stored under the shared folder. Without a name, the
+    table is a new one.
     """
+    table = table or f"{layers.GOLD_TABLE}_{uuid.uuid4().hex[:12]}"
     url = spark.conf.get("refinery.serving.url", None)
     if url:
         props = {}
@@ -96,8 +98,9 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver written in all four layouts; per layout, its row count and whether it holds the same rows."""
     storage = _storage(spark, "layout_consistency")
-    stored = layers.write_silver(jobs.snapshot(spark, data_dir), storage)
-    return layers.layout_consistency(spark, storage, stored)
+    snap = jobs.snapshot(spark, data_dir)
+    layers.write_silver(snap, storage)
+    return layers.layout_consistency(spark, storage, snap)
 
 
 def partition_pruned_read(spark: SparkSession, data_dir: str, band: str = "medio") -> DataFrame:
@@ -123,26 +126,26 @@ def rerun_single_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_silver(spark, storage, P.SILVER_SCHEMA)
 
 
-def sink_declared_table(spark: SparkSession, data_dir: str, table: str = layers.GOLD_TABLE) -> DataFrame:
+def sink_declared_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Stored silver loaded into the declared serving table, schema and table created if missing."""
     target = serving_table(spark, table)
     layers.declare_gold(spark, target)
     return layers.load_gold(jobs.snapshot(spark, data_dir), target)
 
 
-def sink_jdbc_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_jdbc_truncate(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Stored silver loaded twice into the serving table by emptying and refilling it; the second load replaces the first."""
-    target = serving_table(spark)
+    target = serving_table(spark, table)
     layers.declare_gold(spark, target)
     snap = jobs.snapshot(spark, data_dir)
     layers.load_gold(snap, target)
     return layers.load_gold(snap, target)
 
 
-def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_publish(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Stored silver published to the serving table, gold Parquet and a headerless gold CSV."""
     storage = _storage(spark, "gold_publish")
-    target = serving_table(spark)
+    target = serving_table(spark, table)
     layers.declare_gold(spark, target)
     return layers.publish_gold(jobs.snapshot(spark, data_dir), storage, target)
 
@@ -152,10 +155,15 @@ def zipcode_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zipcode_price_summary(jobs.snapshot(spark, data_dir))
 
 
-def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def resale_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sale and the price change of every property sold more than once."""
+    return quality.resale_price_change(jobs.snapshot(spark, data_dir))
+
+
+def medallion_run(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Bronze, silver, serving-table declaration and gold in order; the serving table read back."""
     storage = _storage(spark, "medallion_run")
-    return layers.run_medallion(jobs.lines(spark, data_dir), storage, serving_table(spark), jobs.run_date(spark))
+    return layers.run_medallion(jobs.lines(spark, data_dir), storage, serving_table(spark, table), jobs.run_date(spark))
 
 
 def object_store_io(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +218,12 @@ RERUN_SINGLE_LAYER_SQL = jobs.SILVER_CLEAN_SQL
 MEDALLION_RUN_SQL = ("SELECT " + ", ".join(
     f'CAST("{c.name}" AS DOUBLE) AS "{c.name}"' if c.name == "floors" else f'"{c.name}"' for c in layers.GOLD_COLUMNS)
     + f" FROM ({jobs.LANDED_SILVER_SQL}) s")
+
+RESALE_PRICE_CHANGE_SQL = """
+WITH daily AS (SELECT id, "date", min(price) AS price FROM sales_silver_snapshot GROUP BY id, "date"),
+ends AS (SELECT id, min("date") AS first_date, arg_min(price, "date") AS first_price,
+                max("date") AS last_date, arg_max(price, "date") AS last_price FROM daily GROUP BY id)
+SELECT id, first_date, first_price, last_date, last_price,
+       CASE WHEN isfinite(first_price) AND isfinite(last_price) THEN last_price - first_price END AS price_change
+FROM ends WHERE first_date < last_date
+"""

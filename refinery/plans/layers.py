@@ -18,7 +18,7 @@ from the stored layer before it, and a rerun replaces what it wrote before.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ from refinery.operators.rules import KEPT
 from refinery.plans import property_sales as P
 from refinery.session import join_path
 from refinery.sources import csv_lines, files, serving
+from refinery.sources.object_store import ObjectStore
 
 # Silver layouts: name, partition columns and folder name.
 SILVER_LAYOUTS = {
@@ -84,9 +85,15 @@ GOLD_COLUMNS = [
 
 @dataclass(frozen=True)
 class Storage:
-    """Folders of the layers under one base path or URI."""
+    """Folders of the layers under one base path or URI, and the object store that holds them, if any."""
 
     base: str
+    store: ObjectStore | None = None
+
+    @property
+    def options(self) -> dict[str, str]:
+        """Connection settings for every read and write of a layer."""
+        return self.store.options() if self.store else {}
 
     @property
     def bronze(self) -> str:
@@ -120,20 +127,20 @@ def parse_landed(lines: DataFrame) -> DataFrame:
     return csv_lines.parse_by_header(lines, P.RAW_COLUMNS)
 
 
-def parse_landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed CSV files read straight from storage, cells bound by each file's own header."""
-    lines = csv_lines.lines_from_text(spark.read.text(landing))
-    return csv_lines.parse_by_header(lines, P.RAW_COLUMNS, header_col="is_header")
+def parse_landed_files(spark: SparkSession, landing: str, store: ObjectStore | None = None) -> DataFrame:
+    """Every file below ``landing``, read straight from storage, cells bound by each file's own header."""
+    reader = spark.read.options(**(store.options() if store else {})).option("recursiveFileLookup", "true")
+    return csv_lines.parse_text_files(reader.text(landing), P.RAW_COLUMNS)
 
 
-def land_bronze(lines: DataFrame, storage: Storage) -> DataFrame:
-    """Write the landed rows to bronze as CSV with a header, replacing the last copy; return it read back."""
-    files.write_csv(parse_landed(lines), storage.bronze, header=True)
-    return read_bronze(lines.sparkSession, storage)
+def land_bronze(raw: DataFrame, storage: Storage) -> DataFrame:
+    """Write the parsed rows to bronze as CSV with a header, replacing the last copy; return it read back."""
+    files.write_csv(raw, storage.bronze, header=True, options=storage.options)
+    return read_bronze(raw.sparkSession, storage)
 
 
 def read_bronze(spark: SparkSession, storage: Storage) -> DataFrame:
-    return files.read_csv_strings(spark, storage.bronze, P.RAW_COLUMNS)
+    return files.read_csv_strings(spark, storage.bronze, P.RAW_COLUMNS, storage.options)
 
 
 # -- silver --------------------------------------------------------------------------------------
@@ -145,18 +152,18 @@ def write_silver(silver: DataFrame, storage: Storage, schema: T.StructType | Non
     """
     spark = silver.sparkSession
     schema = schema or silver.schema
-    files.write_parquet(silver, storage.silver())
-    stored = files.read_parquet(spark, storage.silver(), schema)
+    files.write_parquet(silver, storage.silver(), options=storage.options)
+    stored = files.read_parquet(spark, storage.silver(), schema, storage.options)
     for layout, (keys, _) in SILVER_LAYOUTS.items():
         if keys:
-            files.write_parquet(stored, storage.silver(layout), keys, rebalance=layout not in FEW_VALUE_LAYOUTS)
+            files.write_parquet(stored, storage.silver(layout), keys, layout not in FEW_VALUE_LAYOUTS, storage.options)
     return stored
 
 
 def read_silver(spark: SparkSession, storage: Storage, schema: T.StructType,
                 layout: str = "unpartitioned") -> DataFrame:
     """A stored silver layout read back with the declared schema and column order."""
-    return files.read_parquet(spark, storage.silver(layout), schema)
+    return files.read_parquet(spark, storage.silver(layout), schema, storage.options)
 
 
 def publish_silver(raw: DataFrame, storage: Storage, as_of: _dt.date | str | None = None,
@@ -181,11 +188,12 @@ def publish_silver(raw: DataFrame, storage: Storage, as_of: _dt.date | str | Non
         F.col(P.OUTCOME),
         F.when(kept, F.struct(*P.silver_columns(raw.columns, as_of))).alias("silver"),
         F.when(~kept, F.struct(*raw_cells)).alias("rejected"))
-    files.write_parquet(packed, storage.tagged)
-    stored = spark.read.parquet(storage.tagged)
+    files.write_parquet(packed, storage.tagged, options=storage.options)
+    stored = files.read_parquet(spark, storage.tagged, options=storage.options)
     silver = stored.where(F.col(P.OUTCOME) == F.lit(KEPT)).select("silver.*")
     result = write_silver(silver, storage)
-    files.write_parquet(stored.where(F.col(P.OUTCOME) != F.lit(KEPT)).select("rejected.*"), storage.quarantine)
+    files.write_parquet(stored.where(F.col(P.OUTCOME) != F.lit(KEPT)).select("rejected.*"), storage.quarantine,
+                        options=storage.options)
     return result
 
 
@@ -227,14 +235,14 @@ def publish_gold(silver: DataFrame, storage: Storage, table: ServingTable) -> Da
     Returns the serving table read back.
     """
     served = load_gold(silver, table)
-    files.write_parquet(silver, storage.gold_parquet)
-    files.write_csv(silver, storage.gold_csv, header=False)
+    files.write_parquet(silver, storage.gold_parquet, options=storage.options)
+    files.write_csv(silver, storage.gold_csv, header=False, options=storage.options)
     return served
 
 
 def gold_csv(spark: SparkSession, storage: Storage, schema: T.StructType) -> DataFrame:
     """The gold CSV export read back by position with ``schema``."""
-    return files.read_csv(spark, storage.gold_csv, schema=schema, header=False)
+    return files.read_csv(spark, storage.gold_csv, schema=schema, header=False, options=storage.options)
 
 
 # -- the whole run -------------------------------------------------------------------------------
@@ -245,17 +253,36 @@ def run_medallion(lines: DataFrame, storage: Storage, table: ServingTable,
 
     ``layers`` selects a subset for a rerun; a layer that is skipped must have
     been stored by an earlier run. ``as_of`` is resolved once for the run.
-    Returns the serving table read back.
+    Returns what the last selected layer stored: after gold, the serving
+    table read back.
     """
     spark = lines.sparkSession
+    return _run_layers(spark, lambda: parse_landed(lines), storage, table, as_of, layers)
+
+
+def run_medallion_from_files(spark: SparkSession, landing: str, storage: Storage, table: ServingTable,
+                             as_of: _dt.date | str | None = None,
+                             layers: Sequence[str] = ("bronze", "silver", "ddl", "gold")) -> DataFrame:
+    """As :func:`run_medallion`, from the CSV text files below ``landing``.
+
+    The settings of ``storage.store`` hold for the landed files too.
+    """
+    return _run_layers(spark, lambda: parse_landed_files(spark, landing, storage.store), storage, table, as_of, layers)
+
+
+def _run_layers(spark: SparkSession, raw: Callable[[], DataFrame], storage: Storage, table: ServingTable,
+                as_of: _dt.date | str | None, layers: Sequence[str]) -> DataFrame:
     as_of = derive.resolve_as_of(as_of)
+    result = None
     if "bronze" in layers:
-        land_bronze(lines, storage)
+        result = land_bronze(raw(), storage)
     if "silver" in layers:
-        publish_silver(read_bronze(spark, storage), storage, as_of)
+        result = publish_silver(read_bronze(spark, storage), storage, as_of)
     if "ddl" in layers:
         declare_gold(spark, table)
-    silver = read_silver(spark, storage, P.SILVER_SCHEMA)
+        result = table.read(spark)
     if "gold" in layers:
-        return publish_gold(silver, storage, table)
-    return table.read(spark)
+        result = publish_gold(read_silver(spark, storage, P.SILVER_SCHEMA), storage, table)
+    if result is None:
+        raise ValueError("name at least one of bronze, silver, ddl and gold")
+    return result

@@ -136,7 +136,7 @@ def _all(conds: list[Column]) -> Column:
 OUTCOME = "outcome"
 
 
-def classify(raw: DataFrame, keep_half_floors: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+def classify(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Tag every raw row with its outcome: ``kept`` or the first step that drops it.
 
     The result holds the raw columns unchanged, working columns (prefixed
@@ -192,7 +192,8 @@ def classify(raw: DataFrame, keep_half_floors: bool = False, carry: Sequence[str
         X.number(_wc("price_text")).alias(_w("t_price")),
         X.number(_wc("long_text")).alias(_w("t_long")),
         _wc("id_text").try_cast("bigint").alias(_w("t_id")),
-        (half if keep_half_floors else X.truncate_to_int(half)).alias(_w("t_floors")),
+        half.alias(_w("half_floors")),
+        X.truncate_to_int(half).alias(_w("t_floors")),
         (_wc("waterfront_code") > F.lit(0)).alias(_w("t_waterfront")),
         s("zipcode").alias(_w("t_zipcode")),
         *[X.floor_to_int(_wc("n_" + c)).alias(_w("t_" + c)) for c in FLOORED_COLUMNS],
@@ -221,9 +222,9 @@ def classify(raw: DataFrame, keep_half_floors: bool = False, carry: Sequence[str
     return stage3.withColumn(OUTCOME, first_failure(rules))
 
 
-def silver_columns(columns: Sequence[str], as_of) -> list[Column]:
+def silver_columns(columns: Sequence[str], as_of, keep_half_floors: bool = False) -> list[Column]:
     """Typed columns in input order (extra columns stay stripped text), then the derived ones."""
-    out = [(_wc("t_" + c) if c in SILVER_TYPES else _wc("s_" + c)).alias(c) for c in columns]
+    out = [(_wc("half_floors") if c == "floors" and keep_half_floors else _wc("t_" + c) if c in SILVER_TYPES else _wc("s_" + c)).alias(c) for c in columns]
     out += [
         derive.years_since(_wc("t_yr_built"), as_of).alias("idade_imovel"),
         derive.positive(_wc("t_yr_renovated")).alias("foi_renovado"),
@@ -241,8 +242,8 @@ def silver_clean(raw: DataFrame, as_of: _dt.date | str | None = None, keep_half_
     rule instead of being truncated to int.
     """
     as_of = derive.resolve_as_of(as_of)
-    tagged = classify(raw, keep_half_floors)
-    return select_where(tagged, F.col(OUTCOME) == F.lit(KEPT), silver_columns(raw.columns, as_of))
+    tagged = classify(raw)
+    return select_where(tagged, F.col(OUTCOME) == F.lit(KEPT), silver_columns(raw.columns, as_of, keep_half_floors))
 
 
 def silver_rejects(raw: DataFrame) -> DataFrame:
@@ -257,6 +258,13 @@ def silver_reconcile(raw: DataFrame) -> DataFrame:
     return classify(raw).groupBy(OUTCOME).agg(F.count(F.lit(1)).alias("n"))
 
 
+def kept_band_counts(raw: DataFrame) -> DataFrame:
+    """Rows per lot-size band that cleaning ``raw`` keeps, without building the silver rows."""
+    counts = classify(raw).groupBy(OUTCOME, size_band(_wc("t_sqft_lot")).alias("classificacao_tamanho_imovel")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col(OUTCOME) == F.lit(KEPT)).select("classificacao_tamanho_imovel", "n")
+
+
 def band_counts(silver: DataFrame) -> DataFrame:
     """Silver rows per lot-size band; bands with no rows are absent."""
     return silver.groupBy("classificacao_tamanho_imovel").agg(F.count(F.lit(1)).alias("n"))

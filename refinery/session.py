@@ -75,21 +75,3 @@ def join_path(base: str, *parts: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer partitions than cores.
-
-    A small table stored as one unsplittable file is read by one task, which
-    leaves the rest of the cluster idle during CPU-heavy cleaning. Large
-    inputs already scan as many partitions, so for them this adds nothing,
-    in particular no shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        return df  # a remote session exposes no partition counts; leave the scan as it is
-    if partitions < cores:
-        return df.repartition(cores)
-    return df

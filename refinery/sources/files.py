@@ -97,11 +97,6 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.schema(schema).parquet(path).select(*[X.col(f.name) for f in schema.fields])
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns by name, in its order, cast to its types."""
-    return df.select(*[X.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def bags_match(expected: DataFrame, candidates: Mapping[str, DataFrame], name_col: str = "name") -> DataFrame:
     """One row per candidate: its row count ``n`` and ``same``, true when it holds exactly
     ``expected``'s rows with the same multiplicities.

@@ -62,7 +62,10 @@ def check_fits(df: DataFrame, columns: Sequence[DeclaredColumn]) -> None:
     checks = []
     for c in columns:
         v = X.col(c.name)
-        bad = v.isNotNull() & v.try_cast(c.data_type).isNull()
+        cast = v.try_cast(c.data_type)
+        bad = v.isNotNull() & cast.isNull()
+        if isinstance(df.schema[c.name].dataType, T.FractionalType) and isinstance(c.data_type, T.IntegralType):
+            bad = bad | (cast != v)
         if c.max_length is not None:
             bad = bad | (F.length(v.cast("string")) > F.lit(c.max_length))
         checks.append(F.count_if(bad).alias(c.name))

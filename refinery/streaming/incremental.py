@@ -26,7 +26,7 @@ BATCH_COLUMN = "stream_batch"
 
 
 def start_silver_stream(spark: SparkSession, landing_dir: str, silver_dir: str, checkpoint_dir: str,
-                        as_of: _dt.date | str, max_files_per_trigger: int = 100,
+                        as_of: _dt.date | str, max_files_per_trigger: int = 10_000,
                         available_now: bool = True) -> StreamingQuery:
     """Start the stream from landed files to silver.
 
@@ -39,9 +39,7 @@ def start_silver_stream(spark: SparkSession, landing_dir: str, silver_dir: str,
               .select("value", "_metadata"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = csv_lines.lines_from_text(batch)
-        raw = csv_lines.parse_by_header(lines, P.RAW_COLUMNS, header_col="is_header")
-        silver = P.silver_clean(raw, as_of)
+        silver = P.silver_clean(csv_lines.parse_text_files(batch, P.RAW_COLUMNS), as_of)
         files.write_parquet(silver, join_path(silver_dir, f"{BATCH_COLUMN}={batch_id}"))
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
@@ -50,7 +48,7 @@ def start_silver_stream(spark: SparkSession, landing_dir: str, silver_dir: str,
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, silver_dir: str, checkpoint_dir: str,
-                        as_of: _dt.date | str, max_files_per_trigger: int = 100) -> None:
+                        as_of: _dt.date | str, max_files_per_trigger: int = 10_000) -> None:
     """Process every landed file not yet processed, then stop."""
     query = start_silver_stream(spark, landing_dir, silver_dir, checkpoint_dir, as_of, max_files_per_trigger)
     query.awaitTermination()

@@ -104,8 +104,8 @@ def test_file_check_counts(spark, sf_small):
 def test_bronze_round_trip_keeps_cells(spark, sf_small, scratch):
     lines = spark.read.parquet(f"{sf_small}/property_sales_csv_lines.parquet")
     storage = layers.Storage(scratch)
-    first = layers.land_bronze(lines, storage).collect()
-    again = layers.land_bronze(lines, storage).collect()
+    first = layers.land_bronze(layers.parse_landed(lines), storage).collect()
+    again = layers.land_bronze(layers.parse_landed(lines), storage).collect()
     parsed = layers.parse_landed(lines).collect()
     assert as_bag(first) == as_bag(parsed) == as_bag(again)
 

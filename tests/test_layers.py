@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from refinery.jobs import publishing
 from refinery.plans import layers
 from refinery.plans import property_sales as P
 from refinery.sources import files, object_store, serving
@@ -44,8 +45,8 @@ def test_partitioned_rewrite_leaves_no_stale_directory(spark, snapshot, scratch)
 
 def test_layouts_hold_the_same_rows(spark, snapshot, scratch):
     storage = layers.Storage(scratch)
-    stored = layers.write_silver(snapshot, storage)
-    result = {r["layout"]: (r["n"], r["same_rows"]) for r in layers.layout_consistency(spark, storage, stored).collect()}
+    layers.write_silver(snapshot, storage)
+    result = {r["layout"]: (r["n"], r["same_rows"]) for r in layers.layout_consistency(spark, storage, snapshot).collect()}
     n = snapshot.count()
     assert result == {k: (n, True) for k in layers.SILVER_LAYOUTS}
     renovation = layers.read_silver(spark, storage, snapshot.schema, "foi_renovado_yr_renovated")
@@ -53,6 +54,35 @@ def test_layouts_hold_the_same_rows(spark, snapshot, scratch):
     assert renovation.where("NOT foi_renovado AND yr_renovated <> 0").count() == 0
 
 
+def test_a_layout_that_lost_rows_is_reported(spark, snapshot, scratch):
+    storage = layers.Storage(scratch)
+    layers.write_silver(snapshot.limit(snapshot.count() // 2), storage)
+    assert not any(r["same_rows"] for r in layers.layout_consistency(spark, storage, snapshot).collect())
+
+
+def test_each_layer_runs_alone(spark, sf_small, scratch):
+    lines = spark.read.parquet(f"{sf_small}/property_sales_csv_lines.parquet")
+    storage = layers.Storage(scratch)
+    table = serving.CatalogServingTable("gold", "alone_test", location=f"{scratch}/serving", schema_location=f"{scratch}/gold.db")
+
+    def run(layer):
+        return layers.run_medallion(lines, storage, table, "2026-06-24", layers=(layer,))
+
+    bronze = layers.parse_landed(lines).count()
+    assert run("bronze").count() == bronze
+    silver = run("silver").count()
+    assert 0 < silver < bronze
+    assert run("ddl").count() == 0
+    assert run("gold").count() == silver
+
+
+def test_a_returned_serving_table_outlives_other_jobs(spark, sf_small):
+    first = publishing.gold_publish(spark, sf_small)
+    before = first.count()
+    publishing.medallion_run(spark, sf_small)
+    assert first.count() == before
+
+
 def test_band_read_prunes_partitions(spark, snapshot, scratch):
     storage = layers.Storage(scratch)
     files.write_parquet(snapshot, storage.silver("classificacao_tamanho_imovel"), ["classificacao_tamanho_imovel"])

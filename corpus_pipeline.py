@@ -41,7 +41,8 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids and the text decoded from these, by which a reader can verify them."""
-    return tokenization.decode_ids(tokenization.encode_texts(docs)).drop("text").withColumnRenamed("decoded", "text")
+    encoded = store(tokenization.encode_texts(docs).drop("text"), "corpus-token-ids")
+    return tokenization.decode_ids(encoded, text_col="text")
 
 
 STAGES = [

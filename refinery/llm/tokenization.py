@@ -9,6 +9,7 @@ read back from its last token.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.byte_bpe import ByteBpe, parsed, read_vocabulary
+from refinery.llm.storage import store
 from refinery.session import read_table
 
-# Encoded pieces of text that a worker process remembers before it starts afresh.
-REMEMBERED = 800_000
+# Encoded pieces, encoded words and token pairs that a worker process remembers, of each, before it starts afresh.
+REMEMBERED = 300_000
 
 
 class TrieEncoder:
@@ -30,32 +32,41 @@ class TrieEncoder:
     def __init__(self, bpe: ByteBpe):
         self.bpe = bpe
         self.alone: dict[int, bool] = {}
-        # Lengths of the tokens that end in the same three bytes, longest first.
-        self.lengths: dict[bytes, list[int]] = {}
-        for token in sorted(bpe.ids, key=len, reverse=True):
-            if len(token) >= 3 and len(token) not in self.lengths.setdefault(token[-3:], []):
-                self.lengths[token[-3:]].append(len(token))
+        self.pairs: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
         self.encoded: dict[str, bytes] = {}
-
-    def _last_token(self, word: bytes, size: int, last: list[int]) -> int:
-        """The last token in the encoding of ``word[:size]``, given those of all shorter prefixes."""
-        ids, adjacent = self.bpe.ids, self.bpe.adjacent
-        for length in (*self.lengths.get(word[max(size - 3, 0): size], ()), 2, 1):
-            if length < size:
-                token = ids.get(word[size - length: size])
-                if token is not None and adjacent(last[size - length - 1], token):
-                    return token
-            elif length == size:
-                token = ids.get(word[:size])
-                if token is not None and self._encodes_alone(token):
-                    return token
-        raise ValueError("the vocabulary lacks single bytes")
+        # Lengths of the tokens that end in the same four bytes, longest first, down to single bytes.
+        self.lengths: dict[bytes, tuple[int, ...]] = {}
+        for token in sorted(bpe.ids, key=len, reverse=True):
+            if len(token) >= 4 and len(token) not in self.lengths.get(token[-4:], ()):
+                self.lengths[token[-4:]] = *self.lengths.get(token[-4:], ()), len(token)
+        self.lengths = {tail: (*lengths, 3, 2, 1) for tail, lengths in self.lengths.items()}
 
     def _encodes_alone(self, token: int) -> bool:
         if token not in self.alone:
             self.alone[token] = self.bpe.merge(self.bpe.tokens[token]) == [token]
         return self.alone[token]
 
+    def _last_token(self, word: bytes, size: int, last: list[int]) -> int:
+        """The last token in the encoding of ``word[:size]``, given those of all shorter prefixes."""
+        ids, pairs = self.bpe.ids, self.pairs
+        for length in self.lengths.get(word[size - 4: size], (3, 2, 1)) if size >= 4 else range(size, 0, -1):
+            token = ids.get(word[size - length: size]) if length <= size else None
+            if token is None:
+                continue
+            if length == size:
+                if self._encodes_alone(token):
+                    return token
+                continue
+            before = last[size - length - 1]
+            pair = before << 32 | token
+            fits = pairs.get(pair)
+            if fits is None:
+                fits = pairs[pair] = self.bpe.adjacent(before, token)
+            if fits:
+                return token
+        raise ValueError("the vocabulary lacks single bytes")
+
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
         """Token ids of every distinct word.
 
@@ -83,15 +94,26 @@ class TrieEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of every text."""
-        if len(self.encoded) >= REMEMBERED:
-            self.encoded.clear()
-        self.encoded.update((t, np.int32(i).tobytes()) for t, i in self.bpe.special.items())
-        cut = [list(self.bpe.pieces(t)) for t in texts]
-        new = {piece for pieces in cut for piece in pieces if piece not in self.encoded}
-        words = {piece: [w.encode() for w in self.bpe.pre_tokens(piece)] for piece in new}
-        ids = self.encode_words({w for ws in words.values() for w in ws})
-        self.encoded.update((piece, np.array([i for w in ws for i in ids[w]], np.int32).tobytes()) for piece, ws in words.items())
-        return [np.frombuffer(b"".join(map(self.encoded.__getitem__, pieces)), np.int32) for pieces in cut]
+        for memory in (self.encoded, self.words, self.pairs):
+            if len(memory) >= REMEMBERED:
+                memory.clear()
+        encoded, known = self.encoded, self.words
+        encoded.update((t, np.int32(i).tobytes()) for t, i in self.bpe.special.items())
+        found, missing = [], {}
+        for i, text in enumerate(texts):
+            pieces = list(self.bpe.pieces(text))
+            parts = list(map(encoded.get, pieces))
+            found.append(parts)
+            if None in parts:
+                missing[i] = [(at, piece) for at, (piece, part) in enumerate(zip(pieces, parts)) if part is None]
+        new = {piece: self.bpe.pre_tokens(piece) for piece in {p for places in missing.values() for _, p in places}}
+        ids = self.encode_words({w.encode() for words in new.values() for w in words if w not in known})
+        known.update((w.decode(), array("i", i).tobytes()) for w, i in ids.items())
+        encoded.update((piece, known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words])) for piece, words in new.items())
+        for i, places in missing.items():
+            for at, piece in places:
+                found[i][at] = encoded[piece]
+        return [np.frombuffer(b"".join(parts), np.int32) for parts in found]
 
 
 @lru_cache(maxsize=2)
@@ -154,7 +176,7 @@ def decode_ids(docs: DataFrame, ids_col: str = "token_ids", text_col: str = "dec
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens and digests of the ids and of the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return digests(decode_ids(encode_texts(docs)))
+    return digests(decode_ids(store(encode_texts(docs).select("doc_id", "token_ids"), "token-ids")))
 
 
 def digests(decoded: DataFrame) -> DataFrame:

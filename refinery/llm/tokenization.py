@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,12 +121,12 @@ def _encoder(source: str) -> TrieEncoder:
     return TrieEncoder(parsed(source))
 
 
-def _slices(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+def _slices(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive texts of about so many characters together, so that memory does not follow the batch."""
     part, size = [], 0
     for text in texts:
-        part.append(text)
-        size += len(text)
+        part.append(text.as_py() or "")
+        size += len(part[-1])
         if size >= characters:
             yield part
             part, size = [], 0
@@ -143,12 +143,13 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
     """
     source = read_vocabulary(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(source)
         for texts in batches:
-            whole = [t or "" for t in texts]
-            yield pd.Series([ids for part in _slices(whole) for ids in encoder.encode(part)], dtype=object)
+            ids = [part for some in _slices(texts) for part in encoder.encode(some)]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -161,13 +162,15 @@ def decode_ids(docs: DataFrame, ids_col: str = "token_ids", text_col: str = "dec
     """
     source = read_vocabulary(vocabulary)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = parsed(source).tokens
         table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         for rows in batches:
-            yield pd.Series([b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace") if ids is not None else ""
-                             for ids in rows], dtype=object)
+            ids = rows.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            yield pa.array([b"".join(map(table.__getitem__, ids[start:end].tolist())).decode("utf-8", "replace")
+                            for start, end in zip([0, *ends[:-1]], ends)], pa.string())
 
     known = F.filter(ids_col, lambda i: (i >= 0) & (i <= max(parsed(source).tokens)))
     return docs.withColumn(text_col, decode(known))

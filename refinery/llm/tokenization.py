@@ -42,6 +42,11 @@ class TrieEncoder:
                 self.lengths[token[-4:]] = *self.lengths.get(token[-4:], ()), len(token)
         self.lengths = {tail: (*lengths, 3, 2, 1) for tail, lengths in self.lengths.items()}
 
+    def forget(self) -> None:
+        """Free what is remembered of texts."""
+        self.encoded.clear()
+        self.words.clear()
+
     def _encodes_alone(self, token: int) -> bool:
         if token not in self.alone:
             self.alone[token] = self.bpe.merge(self.bpe.tokens[token]) == [token]
@@ -150,6 +155,8 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
             ids = [part for some in _slices(texts) for part in encoder.encode(some)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        # Idle worker processes keep no texts between tasks.
+        encoder.forget()
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -165,15 +172,16 @@ def decode_ids(docs: DataFrame, ids_col: str = "token_ids", text_col: str = "dec
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = parsed(source).tokens
-        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        # The last entry stands for every unknown id.
+        table = [tokens.get(i, b"") for i in range(max(tokens) + 2)]
         for rows in batches:
-            ids = rows.flatten().to_numpy(zero_copy_only=False)
+            ids = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+            ids = np.where((ids < 0) | (ids >= len(table)), len(table) - 1, ids)
             ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             yield pa.array([b"".join(map(table.__getitem__, ids[start:end].tolist())).decode("utf-8", "replace")
                             for start, end in zip([0, *ends[:-1]], ends)], pa.string())
 
-    known = F.filter(ids_col, lambda i: (i >= 0) & (i <= max(parsed(source).tokens)))
-    return docs.withColumn(text_col, decode(known))
+    return docs.withColumn(text_col, decode(F.col(ids_col)))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,8 +47,8 @@ class Router(NamedTuple):
 def _neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """Indices of every vector's ``k`` nearest others."""
     rows = []
-    for at in range(0, len(vectors), 1000):
-        scores = vectors[at: at + 1000] @ vectors.T
+    for at in range(0, len(vectors), 200):
+        scores = vectors[at: at + 200] @ vectors.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
         rows.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
     return np.concatenate(rows)

@@ -1,5 +1,6 @@
 """Corpus operators on small tables made up for these tests, against brute force and known outcomes."""
 
+import math
 import os
 
 import numpy as np
@@ -134,10 +135,55 @@ def test_context_tree_prefers_text_like_its_training(spark, docs):
     rows = spark.createDataFrame([(1, PROSE[:60]), (2, PROSE[:60][::-1]), (3, None)], "doc_id long, text string")
     scored = {r["doc_id"]: r for r in context_tree.score_texts(rows, docs.where("doc_id IN (3, 9)")).collect()}
     assert scored[1]["score"] > scored[2]["score"] and scored[3]["score"] == 0 and scored[3]["n_tokens"] == 1
-    chances = 10.0 ** context_tree.context_tree_model(np.ones(context_tree.CONTEXTS * 256, np.int64)).reshape(-1, 256)[:50].astype(float)
+    top = context_tree._mixed_top(*np.zeros((3, 256, 256)))
+    chances = 10.0 ** context_tree._cell_logs(np.arange(50 * 256), np.ones(50 * 256, np.int64), top).reshape(-1, 256)
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
 
 
+def _tree_chance(training, context, byte):
+    """Chance of a byte after a context, by context-tree weighting as defined, over all positions of the training texts."""
+    depth = context_tree.DEPTH
+    seen = [((bytes(depth) + t)[i: i + depth][::-1], t[i]) for t in training for i in range(len(t))]
+    chance = 1.0
+    for bit in range(8):
+        own = [(c, b >> (7 - bit) & 1) for c, b in seen if b >> (8 - bit) == byte >> (8 - bit)]
+
+        def weigh(rows, d):
+            """Log probability of the rows below a node of depth d, by its own counts and in all."""
+            ones = sum(b for _, b in rows)
+            kt = math.lgamma(len(rows) - ones + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(len(rows) + 1) - math.log(math.pi)
+            if d == depth:
+                return kt, kt
+            below = sum(weigh([r for r in rows if r[0][d] == c], d + 1)[1] for c in {r[0][d] for r in rows})
+            return kt, np.logaddexp(kt, below) - math.log(2)
+
+        one, left, rows = 0.0, 1.0, own
+        estimate = 0.5
+        for d in range(depth + 1):
+            rows = [r for r in rows if r[0][:d] == context[::-1][:d]]
+            estimate = (sum(b for _, b in rows) + 0.5) / (len(rows) + 1) if rows else estimate
+            kt, whole = weigh(rows, d)
+            share = math.exp(kt - math.log(2) - whole) if d < depth else 1
+            one, left = one + left * share * estimate, left * (1 - share)
+        chance *= one if byte >> (7 - bit) & 1 else 1 - one
+    return chance
+
+
+def test_context_tree_tells_all_contexts_apart(spark):
+    # Made-up texts: what follows depends on whole bytes ('.' or 'n', 'é') and on the fifth byte back.
+    training = ["a.x any a.x any", "1abcd2 3abcd4 " * 10, "é1 i2 é1", ""]
+    asked = ["a.x", "any", "3abcd4", "3abcd2", "zé", None]
+    rows = context_tree.score_texts(spark.createDataFrame([(t, t) for t in asked], "name string, text string"),
+                                    spark.createDataFrame([(t,) for t in training], "text string")).collect()
+    known = [t.encode() for t in training]
+    for r in rows:
+        text = bytes(context_tree.DEPTH) + (r["name"] or "").encode()
+        chances = [_tree_chance(known, text[i - context_tree.DEPTH: i], text[i]) for i in range(context_tree.DEPTH, len(text))]
+        assert r["score"] == pytest.approx(sum(map(math.log10, chances)), abs=1e-5)
+    scores = {r["name"]: r["score"] for r in rows}
+    assert len(rows) == len(asked) and scores["3abcd4"] > scores["3abcd2"]
+
+
 def test_transcript_roles_are_recovered(spark):
     # Made-up chats; the parser learns the markers from some of them.
     def chat(i):

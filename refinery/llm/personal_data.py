@@ -84,22 +84,44 @@ _LOOKALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕԁԛԝΑΒΕΖ
 _LOOKALIKES |= {chr(0xFF01 + i): chr(0x21 + i) for i in range(94)}
 _LOOKALIKE = re.compile("[" + re.escape("".join(_LOOKALIKES)) + "]")
 
-_DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
-_DIGIT_WORD = re.compile(r"plus|dot|point|" + "|".join(_DIGIT_WORDS), re.I)
-_ONE_DIGIT = "(?:" + "|".join(_DIGIT_WORDS) + ")"
-# Four or more spelled digits in a row, with "plus" before them and "dot" between them.
-_SPELLED = re.compile(rf"\b(?:plus[\s,-]+)?{_ONE_DIGIT}(?:[\s,-]+(?:(?:dot|point)[\s,-]+)?{_ONE_DIGIT}\b){{3,}}", re.I)
-
-# Cheap tests on lower-cased text: without these, the two patterns above and below cannot match.
-_TWO_SPELLED = re.compile(rf"{_ONE_DIGIT}[\s,-]+(?:(?:dot|point)[\s,-]+)?{_ONE_DIGIT}")
+# In English, Spanish, French and German.
+_DIGIT_WORDS = {word: digit for words in (
+    "zero one two three four five six seven eight nine", "cero uno dos tres cuatro cinco seis siete ocho nueve",
+    "zéro un deux trois quatre cinq six sept huit neuf", "null eins zwei drei vier fünf sechs sieben acht neun",
+    "null eins zwo drei vier fuenf sechs sieben acht neun") for word, digit in zip(words.split(), "0123456789", strict=True)}
 _DOT_WORDS = ("dot", "punto", "point", "punkt")
-
-_AT, _DOT = r"(?:at|arroba|arobase)", r"(?:dot|punto|point|punkt)"
-_TOP_LEVEL = r"(?:com|net|org|edu|gov|info|io|co|eu|uk|de|fr|es)"
-_BRACKETED = re.compile(rf"[\[({{<]\s*(?:(?P<at>{_AT}|@)|{_DOT}|\.)\s*[\])}}>]\s*", re.I)
-# Without brackets, only a whole address that ends in a common top-level domain counts.
-_SPOKEN = re.compile(rf"(?<=[A-Za-z0-9])\s+{_AT}\s+[A-Za-z0-9-]+(?:\s+{_DOT}\s+[A-Za-z0-9-]+)*\s+{_DOT}\s+{_TOP_LEVEL}\b", re.I)
-_SPOKEN_PART = re.compile(rf"\s+(?:(?P<at>{_AT})|{_DOT})\s+", re.I)
+_DOT, _PLUS = "(?:" + "|".join(_DOT_WORDS) + ")", "(?:plus|más|mas)"
+# Grouped by first letter, which is faster to search for.
+_ONE_DIGIT = "(?:" + "|".join(f"{a}(?:" + "|".join(w[1:] for w in sorted(_DIGIT_WORDS, key=len, reverse=True) if w[0] == a) + ")"
+                              for a in sorted({w[0] for w in _DIGIT_WORDS})) + ")"
+_DIGIT_WORD = re.compile(rf"(?P<plus>{_PLUS})|(?P<dot>{_DOT})|{_ONE_DIGIT}", re.I)
+# Four or more spelled digits in a row, with "plus" before them and "dot" between them.
+_SPELLED = re.compile(rf"\b(?:{_PLUS}[\s,-]+)?{_ONE_DIGIT}(?:[\s,-]+(?:{_DOT}[\s,-]+)?{_ONE_DIGIT}\b){{3,}}", re.I)
+
+# A cheap test on lower-cased text: without it, the pattern above cannot match.
+_TWO_SPELLED = re.compile(rf"{_ONE_DIGIT}[\s,-]+(?:{_DOT}[\s,-]+)?{_ONE_DIGIT}")
+
+_AT = "(?:at|arroba|arobase)"
+_BRACKETED_AT = re.compile(rf"[\[({{<]\s*(?:{_AT}|@)\s*[\])}}>]\s*", re.I)
+_BRACKETED_DOT = re.compile(rf"[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*", re.I)
+_SPOKEN_DOT = re.compile(rf"\s+{_DOT}\s+", re.I)
+_ANY_DOT = rf"(?:\.|\s+{_DOT}\s+|\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*)"
+# All country domains and common general ones: what a bare "at" needs, as in "jane at example dot it".
+_TOP_LEVEL = "(?:" + "|".join("""com net org edu gov mil int info biz name pro app dev xyz online site shop store tech cloud email blog
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm
+    cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw
+    gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc
+    md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt
+    pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz
+    ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split()) + ")"
+# "look at the dot in ..." names no domain.
+_SPOKEN_AT = re.compile(rf"(?<=[A-Za-z0-9])\s+{_AT}\s+(?!(?:an?|the|this|that|each|every|one)\s)"
+                        rf"(?=(?P<domain>[A-Za-z0-9-]++(?:{_ANY_DOT}[A-Za-z0-9-]++)*?{_ANY_DOT}{_TOP_LEVEL})\b)", re.I)
+_DOTTED_NAME = re.compile(rf"[A-Za-z0-9_%+-]\s+{_DOT}\s+[A-Za-z0-9._%+-]+\Z", re.I)
+# Around an at sign, dot words join names; any letters can be the top-level domain.
+_SPOKEN_DOMAIN = re.compile(rf"(?<=@)[A-Za-z0-9-]++(?:(?:\.|\s+{_DOT}\s+)[A-Za-z0-9-]++)*(?:\.|\s+{_DOT}\s+)[A-Za-z]{{2,}}", re.I)
+_SPOKEN_NAME = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:\s+{_DOT}\s+[A-Za-z0-9._%+-]++)+(?=@)", re.I)
+_SPOKEN_NUMBER_DOT = re.compile(rf"(?<=[0-9])\s+{_DOT}\s+(?=[0-9])", re.I)
 
 
 class Rewritten(NamedTuple):
@@ -136,27 +158,54 @@ def _digits_for_words(text: str) -> list[tuple[int, int, str]]:
         for word in _DIGIT_WORD.finditer(text, *run.span()):
             if end < word.start():
                 edits.append((end, word.start(), ""))
-            name = word.group().lower()
-            edits.append((*word.span(), _DIGIT_WORDS.get(name) or ("+" if name == "plus" else ".")))
+            edits.append((*word.span(), "+" if word["plus"] else "." if word["dot"] else _DIGIT_WORDS[word.group().lower()]))
             end = word.end()
     return edits
 
 
-def _signs_for_words(text: str) -> list[tuple[int, int, str]]:
+def _in_order(edits: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The edits by start, without those that overlap an earlier one."""
+    kept: list[tuple[int, int, str]] = []
+    for edit in sorted(edits):
+        if not kept or edit[0] >= kept[-1][1]:
+            kept.append(edit)
+    return kept
+
+
+def _has_dot_word(text: str) -> bool:
+    return any(map(text.lower().__contains__, _DOT_WORDS))
+
+
+def _bracketed(text: str, pattern: re.Pattern[str], sign: str) -> list[tuple[int, int, str]]:
+    """Edits that put ``sign`` for each match and the white space before it."""
     edits = []
-    for m in _BRACKETED.finditer(text):
+    for m in pattern.finditer(text):
         start = m.start()
         while start and text[start - 1].isspace():
             start -= 1
-        edits.append((start, m.end(), "@" if m["at"] else "."))
-    lower = text.lower()
-    for address in _SPOKEN.finditer(text) if any(map(lower.__contains__, _DOT_WORDS)) else ():
-        edits += [(*m.span(), "@" if m["at"] else ".") for m in _SPOKEN_PART.finditer(text, *address.span())]
-    edits.sort()
-    return [e for i, e in enumerate(edits) if i == 0 or e[0] >= edits[i - 1][1]]
+        edits.append((start, m.end(), sign))
+    return edits
+
+
+def _at_signs_for_words(text: str) -> list[tuple[int, int, str]]:
+    edits = _bracketed(text, _BRACKETED_AT, "@")
+    for m in _SPOKEN_AT.finditer(text) if _has_dot_word(text) else ():
+        # "see more at example.com" is no address: the domain or the name must be disguised too.
+        if not _DOMAIN.fullmatch(m["domain"]) or _DOTTED_NAME.search(text, max(0, m.start() - 100), m.start()):
+            edits.append((*m.span(), "@"))
+    return _in_order(edits)
+
+
+def _dots_for_words(text: str) -> list[tuple[int, int, str]]:
+    edits = _bracketed(text, _BRACKETED_DOT, ".")
+    if _has_dot_word(text):
+        edits += [(*m.span(), ".") for m in _SPOKEN_NUMBER_DOT.finditer(text)]
+        for pattern in (_SPOKEN_DOMAIN, _SPOKEN_NAME) if "@" in text else ():
+            edits += [(*m.span(), ".") for part in pattern.finditer(text) for m in _SPOKEN_DOT.finditer(text, *part.span())]
+    return _in_order(edits)
 
 
-_TRANSDUCERS = (_plain_letters, _digits_for_words, _signs_for_words)
+_TRANSDUCERS = (_plain_letters, _digits_for_words, _at_signs_for_words, _dots_for_words)
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:

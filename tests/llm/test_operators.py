@@ -92,6 +92,21 @@ def test_personal_data_spans(text, expected):
     assert personal_data.find_spans(text) == expected
 
 
+@pytest.mark.parametrize("kind, text", [
+    # Made-up addresses and numbers.
+    ("email", "jane (at) example dot com"), ("email", "jane@example dot com"), ("email", "jane at example dot it"), ("email", "jane at example (dot) com"),
+    ("email", "jane dot doe at example dot com"), ("email", "jane@example dot museum"), ("ip", "192 dot 168 dot 0 dot 1"),
+    ("phone", "más uno cinco cinco cinco cero uno dos tres cuatro cinco"), ("phone", "plus un cinq cinq cinq zéro un deux trois quatre cinq"),
+    ("phone", "plus eins fünf fünf fünf null eins zwei drei vier sechs")])
+def test_disguises_are_found_whole(kind, text):
+    assert personal_data.find_spans(f"¡{text}!") == [(kind, 1, len(text) + 1, True)]
+
+
+@pytest.mark.parametrize("text", ["look at the dot in the middle", "read more at example.com to get the point", "3 dot 5 people at noon"])
+def test_ordinary_words_are_no_disguise(text):
+    assert personal_data.find_spans(text) == []
+
+
 def test_personal_data_is_redacted(docs):
     texts = {r["doc_id"]: r["text"] for r in personal_data.redact_personal_data(docs).collect()}
     assert texts[6] == "mail [email] or [phone]" and texts[0] is None and texts[8] == TEXTS[8]

@@ -32,25 +32,27 @@ _MARKER = re.compile(r"[ \t]*[#*\[<(]*[ \t]*([^\W\d_]+(?: [^\W\d_]+){0,2})[ \t]*
 
 
 class Line(NamedTuple):
-    """A non-empty line: its text without a marker, the marker, and its features."""
+    """A non-empty line: its text, the text without a marker, its features, and the blank lines before it."""
 
     text: str
     body: str
     features: tuple[str, ...]
+    blank: tuple[str, ...] = ()
 
 
 def read_lines(transcript: str | None) -> list[Line]:
     """The non-empty lines of a transcript."""
-    lines, gap = [], True
+    lines, gap, blank = [], True, []
     for text in (transcript or "").split("\n"):
         if not text.strip():
             gap = True
+            blank.append(text)
             continue
         marker = _MARKER.match(text)
         name = marker[1].lower() if marker else ""
         features = (f"marker={name}", f"gap={gap}", f"question={text.rstrip().endswith('?')}", f"length={len(text).bit_length()}")
-        lines.append(Line(text, text[marker.end():] if marker else text, features))
-        gap = False
+        lines.append(Line(text, text[marker.end():] if marker else text, features, tuple(blank)))
+        gap, blank = False, []
     return lines
 
 
@@ -90,7 +92,8 @@ class TranscriptModel(NamedTuple):
                 marked = line.features[0].partition("=")[2] in self.markers
                 turns.append((role, [line.body] if marked and line.body.strip() else [] if marked else [line.text]))
             else:
-                turns[-1][1].append(line.text)
+                # Blank lines inside a turn are paragraphs; those around it are not its text.
+                turns[-1][1].extend([*line.blank, line.text] if turns[-1][1] else [line.text])
         return [(role, "\n".join(text)) for role, text in turns]
 
 

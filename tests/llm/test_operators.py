@@ -199,7 +199,7 @@ def test_context_tree_tells_all_contexts_apart(spark):
     assert len(rows) == len(asked) and scores["3abcd4"] > scores["3abcd2"]
 
 
-def test_transcript_roles_are_recovered(spark):
+def test_transcript_roles_are_recovered(spark, monkeypatch):
     # Made-up chats; the parser learns the markers from some of them.
     def chat(i):
         return f"User: question {i}?\nmore words\n\nAssistant: answer {i}.\n\nUser: thanks {i}\n\nAssistant: bye"
@@ -209,3 +209,8 @@ def test_transcript_roles_are_recovered(spark):
     model = transcripts.train_transcripts(known)
     assert model.turns(chat(99)) == [("user", "question 99?\nmore words"), ("assistant", "answer 99."), ("user", "thanks 99"), ("assistant", "bye")]
     assert model.turns(None) == []
+    # Made-up chat whose first turn has two paragraphs.
+    lines = transcripts.read_lines("User: one\n\ntwo\n\nAssistant: three")
+    states = [transcripts.STATES.index(s) for s in (("user", True), ("user", False), ("assistant", True))]
+    monkeypatch.setattr(transcripts.TranscriptModel, "path", lambda self, lines: states)
+    assert len(lines) == 3 and model.turns("User: one\n\ntwo\n\nAssistant: three") == [("user", "one\n\ntwo"), ("assistant", "three")]

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 ROLES = ("system", "user", "assistant")
 # A role's first line of a turn, and its further lines.
 STATES = tuple(product(ROLES, (True, False)))
-# Most distinct steps and features that the model counts, the commonest first.
-MODEL_EVENTS = 5_000
 TURNS = "array<struct<role:string,text:string>>"
 
 # Up to three words between optional decoration and a colon or a closing bracket.
@@ -102,9 +100,9 @@ def train_transcripts(known: DataFrame, turns_col: str = "turns", transcript_col
 
     ``turns_col`` holds, per transcript, the role of each non-empty line and
     whether it starts a turn (an array of ``role`` and ``starts``). Rows
-    whose lists are NULL or do not match their lines are left out. Only the
-    counts of the ``MODEL_EVENTS`` commonest steps and features leave the
-    cluster; all but the markers have few values.
+    whose lists are NULL or do not match their lines are left out. Every
+    marker that occurs more than once and mostly starts turns is kept; the
+    others are counted together.
     """
 
     @F.pandas_udf("array<string>")
@@ -121,8 +119,13 @@ def train_transcripts(known: DataFrame, turns_col: str = "turns", transcript_col
         return pd.Series(out, dtype=object)
 
     counted = known.select(F.explode(events(transcript_col, turns_col)).alias("event")).groupBy("event").count()
-    commonest = counted.where("count > 1").orderBy(F.desc("count"), "event").limit(MODEL_EVENTS)
-    counts = {r["event"]: r["count"] for r in commonest.collect()}
+    state, marker = F.substring_index("event", " ", 1), F.regexp_extract("event", "^[0-9]+ marker=(.+)$", 1)
+    first = state.isin(*[str(i) for i, (_, starts) in enumerate(STATES) if starts])
+    named = counted.where(marker != "").groupBy(marker).agg(
+        ((F.sum("count") > 1) & (F.sum(F.when(first, F.col("count")).otherwise(-F.col("count"))) > 0)).alias("speaker"),
+        F.collect_list(F.struct("event", "count")).alias("own")).select("speaker", F.inline("own"))
+    pooled = named.select(F.when(F.col("speaker"), F.col("event")).otherwise(F.concat(state, F.lit(" marker=?"))).alias("event"), "count")
+    counts = {r["event"]: r["n"] for r in counted.where(marker == "").unionByName(pooled).groupBy("event").agg(F.sum("count").alias("n")).collect()}
     states = range(len(STATES))
     steps = {}
     for before in (None, *states):
@@ -131,9 +134,10 @@ def train_transcripts(known: DataFrame, turns_col: str = "turns", transcript_col
     features, unseen, speakers = {}, {}, {}
     for kind, s in product(("marker", "gap", "question", "length"), states):
         own = {e.partition(" ")[2]: n for e, n in counts.items() if e.startswith(f"{s} {kind}=")}
-        total = sum(own.values()) + smoothing * (len(own) + 1)
+        others = own.pop("marker=?", 0)
+        total = sum(own.values()) + others + smoothing * (len(own) + 1)
         features |= {(s, f): math.log((n + smoothing) / total) for f, n in own.items()}
-        unseen[s, kind] = math.log(smoothing / total)
+        unseen[s, kind] = math.log((others + smoothing) / total)
         if kind == "marker":
             for f, n in own.items():
                 speakers.setdefault(f.partition("=")[2], [0, 0])[STATES[s][1]] += n

@@ -214,3 +214,11 @@ def test_transcript_roles_are_recovered(spark, monkeypatch):
     states = [transcripts.STATES.index(s) for s in (("user", True), ("user", False), ("assistant", True))]
     monkeypatch.setattr(transcripts.TranscriptModel, "path", lambda self, lines: states)
     assert len(lines) == 3 and model.turns("User: one\n\ntwo\n\nAssistant: three") == [("user", "one\n\ntwo"), ("assistant", "three")]
+
+
+def test_rare_speaker_markers_are_kept(spark):
+    # Made-up chats with thousands of speaker names.
+    names = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(6000)]
+    rows = [("\n".join(f"{n}: yes" for n in names[i: i + 100]), [("user", True)] * 100) for i in range(0, 6000, 100)] * 2
+    known = spark.createDataFrame(rows, "transcript string, turns array<struct<role:string,starts:boolean>>")
+    assert transcripts.train_transcripts(known).markers == set(names)

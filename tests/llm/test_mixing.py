@@ -49,11 +49,23 @@ def test_targets_and_copies(spark, docs):
         of = by_source[name]
         assert {r["source_size"] for r in of} == {size} and of[0]["target"] == pytest.approx(target)
         taken = sum((r["size"] or 0) * r["copies"] for r in of)
-        assert abs(taken - target) <= max(r["size"] or 0 for r in of) + 1e-3 * target
-        expected = target / size if size else 0
-        assert all(int(expected) <= r["copies"] <= min(3, int(expected) + 1) for r in of)
-        # Equal stretches on one line: the number of copies is theirs together, to within one.
-        assert abs(sum(r["copies"] for r in of) - expected * len(of)) <= 1.001
+        # One document of the last draw at most, which are shorter than a hundredth of the target.
+        assert abs(taken - target) <= 0.01 * target or len(of) < 100
+        assert all(0 <= r["copies"] <= 3 for r in of)
+
+
+def test_copies_are_the_whole_numbers_crossed(spark):
+    random = np.random.default_rng(2)
+    rows = [(i, "a" if i % 3 else None, int(random.integers(0, 9)), i * 7 % 1000, int(random.integers(0, 3 * mixing.UNIT + 1))) for i in range(1000)]
+    table = spark.createDataFrame(rows, "row long, source string, size long, place long, stretch long")
+    found = mixing.drawn_copies(table, 5, 1).collect()
+    offsets = {r["source"]: r["o"] for r in table.select("source").distinct().withColumn("o", F.expr(f"pmod(xxhash64(source, 1), {mixing.UNIT}L)")).collect()}
+    for source, at in offsets.items():
+        line = sorted((r["size"], r["place"] % 5, r["place"], r["stretch"], r["copies"]) for r in found if r["source"] == source)
+        assert len(line) == sum(r[1] == source for r in rows)
+        for *_, stretch, copies in line:
+            assert copies == (at + stretch) // mixing.UNIT - at // mixing.UNIT
+            at += stretch
 
 
 def test_same_mix_however_stored(docs):

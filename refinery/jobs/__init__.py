@@ -190,14 +190,18 @@ LINE_CELLS_SQL = """list_transform(
       lambda seg, i: CASE WHEN i % 2 = 0 THEN chr(2) || replace(seg, ',', chr(1)) || chr(2) ELSE seg END), ''), ','),
   lambda f: CASE WHEN f = '' THEN NULL ELSE replace(replace(f, chr(2), ''), chr(1), ',') END)"""
 
-# Landed lines parsed into raw rows, each cell bound by its own file's header; ``file_name`` is kept last.
-LANDED_ROWS_SQL = f"""
+def landed_rows_sql(*keep: str) -> str:
+    """DuckDB: landed lines parsed into raw rows, each cell bound by its own file's header; ``keep`` are kept last."""
+    return f"""
 WITH parsed AS (SELECT file_name, line_no, {LINE_CELLS_SQL} AS cells FROM property_sales_csv_lines),
-h AS (SELECT file_name, cells AS names FROM parsed WHERE line_no = 1),
-d AS (SELECT file_name, cells FROM parsed WHERE line_no > 1)
-SELECT {", ".join(f"d.cells[list_position(h.names, '{c}')] AS {_q(c)}" for c in _RAW)}, file_name
-FROM d LEFT JOIN h USING (file_name)
+h AS (SELECT file_name AS of, cells AS names FROM parsed WHERE line_no = 1),
+d AS (SELECT * FROM parsed WHERE line_no > 1)
+SELECT {", ".join(f"d.cells[list_position(h.names, '{c}')] AS {_q(c)}" for c in _RAW)}, {", ".join(keep)}
+FROM d LEFT JOIN h ON file_name = of
 """
 
+
+LANDED_ROWS_SQL = landed_rows_sql("file_name")
+
 # Silver rows over the landed lines at the pinned run date.
 LANDED_SILVER_SQL = silver_sql(source=f"({LANDED_ROWS_SQL}) landed", as_of_year=int(PINNED_RUN_DATE[:4]))

@@ -260,9 +260,10 @@ def silver_reconcile(raw: DataFrame) -> DataFrame:
 
 def kept_band_counts(raw: DataFrame) -> DataFrame:
     """Rows per lot-size band that cleaning ``raw`` keeps, without building the silver rows."""
-    counts = classify(raw).groupBy(OUTCOME, size_band(_wc("t_sqft_lot")).alias("classificacao_tamanho_imovel")).agg(
-        F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col(OUTCOME) == F.lit(KEPT)).select("classificacao_tamanho_imovel", "n")
+    # Kept rows are counted rather than filtered: a filter would move below the grouping and repeat the whole cleaning.
+    counts = classify(raw).groupBy(size_band(_wc("t_sqft_lot")).alias("classificacao_tamanho_imovel")).agg(
+        F.count_if(F.col(OUTCOME) == F.lit(KEPT)).alias("n"))
+    return counts.where("n > 0")
 
 
 def band_counts(silver: DataFrame) -> DataFrame:

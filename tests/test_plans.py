@@ -48,3 +48,9 @@ def test_partitioned_layout_rebalances(spark, sf_small):
     keys, _ = layers.SILVER_LAYOUTS["foi_renovado_yr_renovated"]
     plan = _plan(snap.hint("rebalance", *keys))
     assert "REBALANCE_PARTITIONS_BY_COL" in plan
+
+
+def test_band_counts_clean_once(spark, sf_small):
+    plan = _plan(cleaning.silver_band_counts(spark, sf_small))
+    below = plan[plan.index("partial_count"):]
+    assert "+- Filter" in plan and "+- Filter" not in below

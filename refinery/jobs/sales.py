@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import jobs
+from refinery.plans import market
 from refinery.plans import property_sales as P
 from refinery.plans.merged_silver import MergedSilver
 from refinery.session import run_dir
@@ -22,6 +23,11 @@ def silver_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read(jobs.run_date(spark))
 
 
+def neighbour_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean living and lot area of the homes nearest to each home, in place of the means that exports supply."""
+    return market.neighbour_areas(jobs.snapshot(spark, data_dir))
+
+
 # -- DuckDB statements of the results, over the input tables ------------------------------------------
 
 _CLEANED_LINES = jobs.silver_outcomes_sql(f"({jobs.landed_rows_sql('file_name', 'line_no')}) landed")
@@ -33,3 +39,13 @@ WHERE (file_name, line_no) IN (
     FROM ({_CLEANED_LINES}) cleaned WHERE outcome = 'kept') l WHERE l.back = 1)
 """
 SILVER_MERGE_DELIVERIES_SQL = jobs.silver_sql(f"({_LAST_LINES}) last_lines", jobs.PINNED_RUN_YEAR)
+
+NEIGHBOUR_MEANS_SQL = """
+WITH homes AS (SELECT id, lat, long, sqft_living, sqft_lot FROM sales_silver_snapshot
+               QUALIFY row_number() OVER (PARTITION BY id ORDER BY "date" DESC, lat, long, sqft_living, sqft_lot) = 1),
+pairs AS (SELECT a.id, b.sqft_living, b.sqft_lot, rank() OVER (PARTITION BY a.id ORDER BY round(2 * 6371000 * asin(sqrt(
+            pow(sin(radians(b.lat - a.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.long - a.long) / 2), 2))))) AS place
+          FROM homes a JOIN homes b ON a.id <> b.id)
+SELECT h.id, count(p.id) AS n_neighbours, avg(p.sqft_living) AS sqft_living15, avg(p.sqft_lot) AS sqft_lot15
+FROM homes h LEFT JOIN (SELECT * FROM pairs WHERE place <= 15) p USING (id) GROUP BY h.id
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refinery.functions import text as X
+from refinery.session import run_dir
 
 # Stands for NULL when CSV is read back. It never occurs in cell text, so an
 # unquoted empty field reads as NULL and a quoted empty field ("") reads as
@@ -123,3 +124,15 @@ def bags_match(expected: DataFrame, candidates: Mapping[str, DataFrame], name_co
                               (F.col(f"__bad{i}") == F.lit(0)).alias("same"))
                      for i, label in enumerate(labels)])
     return summary.select(F.inline(rows))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the session's shared folder and read back.
+
+    What follows no longer depends on the work that made it: several readers
+    share one computation, a lost executor costs a re-read, and joins know
+    the table's size.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

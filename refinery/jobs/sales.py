@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import jobs
-from refinery.plans import market
+from refinery.plans import market, price_model
 from refinery.plans import property_sales as P
 from refinery.plans.merged_silver import MergedSilver
 from refinery.session import run_dir
@@ -28,6 +28,21 @@ def neighbour_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.neighbour_areas(jobs.snapshot(spark, data_dir))
 
 
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly price index of homes sold more than once, which a changing mix of homes doesn't distort."""
+    return market.repeat_sales_index(jobs.snapshot(spark, data_dir))
+
+
+def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales and trailing yearly median price per zip code and for the whole market."""
+    return market.market_report(jobs.snapshot(spark, data_dir))
+
+
+def sale_price_model(spark: SparkSession, data_dir: str, cutoff: str = price_model.CUTOFF) -> DataFrame:
+    """Predicted price of every sale since ``cutoff``, learned from the sales before it."""
+    return price_model.predicted_prices(jobs.snapshot(spark, data_dir), cutoff)
+
+
 # -- DuckDB statements of the results, over the input tables ------------------------------------------
 
 _CLEANED_LINES = jobs.silver_outcomes_sql(f"({jobs.landed_rows_sql('file_name', 'line_no')}) landed")
@@ -49,3 +64,19 @@ pairs AS (SELECT a.id, b.sqft_living, b.sqft_lot, rank() OVER (PARTITION BY a.id
 SELECT h.id, count(p.id) AS n_neighbours, avg(p.sqft_living) AS sqft_living15, avg(p.sqft_lot) AS sqft_lot15
 FROM homes h LEFT JOIN (SELECT * FROM pairs WHERE place <= 15) p USING (id) GROUP BY h.id
 """
+
+MARKET_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sales_silver_snapshot WHERE price > 0 AND isfinite(price)),
+scoped AS (SELECT zipcode, false AS market, date_trunc('month', "date") AS sold, price FROM s
+           UNION ALL SELECT NULL, true, date_trunc('month', "date"), price FROM s),
+span AS (SELECT min(sold) AS first, max(sold) AS last FROM scoped),
+months AS (SELECT unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS month, first FROM span),
+report AS (SELECT g.market, g.zipcode, m.month, count_if(s.sold = m.month) AS n_sales,
+                  CASE WHEN m.month >= m.first + INTERVAL 11 MONTH THEN median(s.price) END AS median_price
+           FROM (SELECT DISTINCT market, zipcode FROM scoped) g CROSS JOIN months m
+           LEFT JOIN scoped s ON s.market = g.market AND s.zipcode IS NOT DISTINCT FROM g.zipcode
+                             AND s.sold BETWEEN m.month - INTERVAL 11 MONTH AND m.month
+           GROUP BY g.market, g.zipcode, m.month, m.first)
+SELECT zipcode, CAST(month AS DATE) AS month, n_sales, median_price,
+       median_price / lag(median_price, 12) OVER (PARTITION BY market, zipcode ORDER BY month) - 1 AS yearly_change FROM report
+"""

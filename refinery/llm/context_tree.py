@@ -38,7 +38,7 @@ SUBTREE = 2
 FREQUENT_WORDS = 150_000
 # Distinct words a task gathers before it passes their counts on, and bytes it scores at a time.
 GATHERED_WORDS = 500_000
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 # Bytes of text that get their contexts' values together.
 PART_BYTES = 32_000_000
 # Cells a task gathers before it adds up equal ones.
@@ -224,7 +224,7 @@ def text_cells(texts: DataFrame) -> DataFrame:
 
 
 def cell_values(training: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per row of ``wanted``: its ``part``, ``cells``, and log10 probabilities ``logs`` by the tree of ``training``.
+    """Per row of ``wanted``: its ``part``, ``tree``, ``cells``, and log10 probabilities ``logs`` by the tree of ``training``.
 
     Both are results of ``text_cells``.
     """
@@ -249,25 +249,24 @@ def cell_values(training: DataFrame, wanted: DataFrame) -> DataFrame:
     top = training.sparkSession.sparkContext.broadcast(_mixed_top(*sums))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, cells, n in _list_rows(batches):
+        for part, tree, cells, n in _list_rows(batches):
             if part == TRAINING:
                 # The subtree comes before the rows that ask for its cells.
                 known, logs = cells, _cell_logs(cells, n, top.value).astype(np.float32)
                 continue
             whole = np.array([0, len(cells)])
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), _lists(whole, cells), _lists(whole, logs[np.searchsorted(known, cells)])],
-                                             ["part", "cells", "logs"])
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([tree], pa.int32()), _lists(whole, cells),
+                                              _lists(whole, logs[np.searchsorted(known, cells)])], ["part", "tree", "cells", "logs"])
 
     both = counted.select("part", "tree", "cells", "n").unionByName(wanted)
-    return both.repartition("tree").sortWithinPartitions("tree", "part").mapInArrow(answer, "part long, cells array<long>, logs array<float>")
+    return both.repartition("tree").sortWithinPartitions("tree", "part").mapInArrow(answer, "part long, tree int, cells array<long>, logs array<float>")
 
 
 class CellTable:
-    """Values by cell. Most are found by a hash of the cell, the others by binary search."""
+    """Values by cell, given in order. Most are found by a hash of the cell, the others by binary search."""
 
     def __init__(self, cells: np.ndarray, logs: np.ndarray) -> None:
-        order = np.argsort(cells)
-        self.cells, self.logs = cells[order], logs[order]
+        self.cells, self.logs = cells, logs
         self.slots = np.zeros(1 << 22, np.int32)
         self.slots[self._slot(self.cells)] = np.arange(len(cells))
 
@@ -322,8 +321,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     training), ``train_tokens``, ``base_score`` (log10 probability by smoothed
     word frequencies), ``score`` (log10 probability by the context tree) and
     ``bits_per_byte`` (the tree's code length; NULL for an empty text). A NULL
-    text counts as empty. Repeated rows are scored alike. Columns of ``docs``
-    with these names, or named ``row``, are replaced.
+    text counts as empty. Repeated rows are scored alike, and an empty table
+    gives an empty result. Columns of ``docs`` with these names are replaced.
     """
     spark = docs.sparkSession
     words = store(corpus_words(training, text_col), "corpus-words")
@@ -342,7 +341,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     frequent = words.where(magnitude >= least).toPandas()
     known = spark.sparkContext.broadcast(dict(zip((w.encode() for w in frequent["word"]), np.log10(frequent["n"] + 0.5).tolist())))
 
-    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte", "row"]
+    added = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
     kept = [c for c in docs.columns if c not in added and c != text_col]
     # A part's number must not change between asking for values and using them, so it is stored.
     part = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.pandas_udf(_parts, "long")(F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long"))
@@ -366,6 +365,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
                     found_values.append([rows.column(c).flatten().to_numpy() for c in ("cells", "logs")])
                     continue
                 if table is None and found_values:
+                    # Subtrees come in order, and so do the cells within each.
                     table, found_values = CellTable(*map(np.concatenate, zip(*found_values))), []
                 out = []
                 for texts in _chunks(rows.column("text").to_pylist()):
@@ -382,7 +382,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
 
     schema = StructType([texts.schema["kept"], *StructType.fromDDL(
         "score double, n_bytes long, n_tokens long, n_frequent long, frequent double, rare array<string>")])
-    together = texts.unionByName(values, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("text").isNotNull())
+    together = texts.unionByName(values, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("text").isNotNull(), "tree")
     rows = store(together.mapInArrow(scored, schema).withColumn("id", F.monotonically_increasing_id()), "scored-texts")
     others = words.where(magnitude < least)
     rare = rows.select("id", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("id").agg(

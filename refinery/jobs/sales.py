@@ -71,7 +71,7 @@ scoped AS (SELECT zipcode, false AS market, date_trunc('month', "date") AS sold,
            UNION ALL SELECT NULL, true, date_trunc('month', "date"), price FROM s),
 span AS (SELECT min(sold) AS first, max(sold) AS last FROM scoped),
 months AS (SELECT unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS month, first FROM span),
-report AS (SELECT g.market, g.zipcode, m.month, count_if(s.sold = m.month) AS n_sales,
+report AS (SELECT g.market, g.zipcode, m.month, count(*) FILTER (s.sold = m.month) AS n_sales,
                   CASE WHEN m.month >= m.first + INTERVAL 11 MONTH THEN median(s.price) END AS median_price
            FROM (SELECT DISTINCT market, zipcode FROM scoped) g CROSS JOIN months m
            LEFT JOIN scoped s ON s.market = g.market AND s.zipcode IS NOT DISTINCT FROM g.zipcode

@@ -40,7 +40,7 @@ FREQUENT_WORDS = 150_000
 GATHERED_WORDS = 500_000
 CHUNK_BYTES = 1_000_000
 # Bytes of text that get their contexts' values together.
-PART_BYTES = 32_000_000
+PART_BYTES = 56_000_000
 # Cells a task gathers before it adds up equal ones.
 GATHERED_CELLS = 4_000_000
 # The part number of training text.
@@ -226,12 +226,12 @@ def text_cells(texts: DataFrame) -> DataFrame:
 def cell_values(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per row of ``wanted``: its ``part``, ``tree``, ``cells``, and log10 probabilities ``logs`` by the tree of ``training``.
 
-    Both are results of ``text_cells``.
+    Both are results of ``text_cells``; the counts of ``wanted`` do not matter.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, rows in groupby(_list_rows(batches), key=lambda r: r[1]):
-            cells, n = _added_up((c, k if part == TRAINING else np.zeros_like(k)) for part, _, c, k in rows)
+            cells, n = _added_up((c, k if part == TRAINING else np.zeros(len(c), np.int64)) for part, _, c, k in rows)
             found = [_levels(cells, n, bit)[1:] for bit in range(8)]
             roots = [np.concatenate(x) for x in zip(*((d, v[-1].counts[0], v[-1].counts[1], v[-1].weighted) for d, v in found))]
             whole = np.array([0, len(cells)]), np.array([0, len(roots[0])])
@@ -347,7 +347,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     part = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.pandas_udf(_parts, "long")(F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long"))
     texts = store(docs.select(F.struct(*kept).alias("kept") if kept else F.lit(None).cast("string").alias("kept"),
                               F.coalesce(text_col, F.lit("")).alias("text"), part.alias("part")), "texts-in-parts")
-    wanted = store(text_cells(texts), "wanted-cells")
+    # The texts ask for values only, so how often a cell occurs in them stays behind.
+    wanted = store(text_cells(texts).withColumn("n", F.array().cast("array<long>")), "wanted-cells")
     values = cell_values(text_cells(training.select(F.lit(TRAINING).cast("long").alias("part"), F.col(text_col).alias("text"))), wanted)
     numbers = ["score", "n_bytes", "n_tokens", "n_frequent", "frequent", "rare"]
     kinds = [pa.float64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string())]

@@ -18,9 +18,9 @@ from refinery.session import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model scores below one half."""
+    """Documents that the toxicity model scores below one half; all of them, if there are no labels to learn from."""
     model = toxicity.trained_on_corpus(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, score_col="toxicity").where("toxicity < 0.5").select(*docs.columns)
+    return docs.where(toxicity.toxicity_of(F.col("text"), model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -61,16 +61,16 @@ def _row_key(id_col: str, text_col: str) -> list[Column]:
 
 
 def _covered(hits: Column) -> Column:
-    """Merge hit windows (start, end) into disjoint word spans, in order."""
-    empty = F.array().cast("array<struct<start:int,end:int>>")
+    """Merge hit windows (start, end) into disjoint word spans, in order, in time proportional to the words they cover."""
+    words = F.array_sort(F.array_distinct(F.flatten(F.transform(hits, lambda h: F.sequence(h["start"], h["end"] - 1)))))
 
-    def add(spans: Column, hit: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], hit["end"]).alias("end"))
-        return F.when(hit["start"] <= last["end"], F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(joined))
-                      ).otherwise(F.concat(spans, F.array(hit)))
+    def spans(at: Column) -> Column:
+        starts = F.filter(at, lambda x, i: (i == 0) | (F.get(at, i - 1) < x - 1))
+        ends = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) > x + 1))
+        return F.zip_with(starts, ends, lambda s, e: F.struct(s.alias("start"), (e + 1).alias("end")))
 
-    return F.aggregate(F.sort_array(hits), empty, add)
+    # As the only element of an array, the words are computed once and not for each of them.
+    return F.element_at(F.transform(F.array(words), spans), 1)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -83,7 +83,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     disjoint word ranges that benchmark windows cover, from 0, end exclusive)
     and ``items`` (sorted ids of items with occurring windows). A NULL or
     empty text has no words; a NULL or empty item has no windows. Repeated
-    items with one id count once. Other columns are ignored.
+    items with one id count once. Other columns are ignored. An empty table
+    of documents gives an empty result, and without items nothing is hit.
 
     Documents are scanned once, and once more for every window length below
     ``window_words`` that short items bring in. Only hits are shuffled.
@@ -140,7 +141,11 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     rows = docs.alias("document").join(hits.select("id", "text_hash", "text_length", "spans").alias("hit_row"), same, "left")
     pieces = F.regexp_extract_all(F.col(f"document.{text_col}"), F.lit(_PIECE), F.lit(0))
     spans = F.col("hit_row.spans")
-    kept = F.filter(pieces, lambda _, i: ~F.exists(spans, lambda s: (i >= s["start"]) & (i < s["end"])))
+    # What stands before each span, and after the last.
+    ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"]))
+    starts = F.array_append(F.transform(spans, lambda s: s["start"]), F.lit(2**31 - 1))
+    kept = F.element_at(F.transform(F.array(pieces), lambda all: F.flatten(F.zip_with(
+        ends, starts, lambda a, b: F.slice(all, a + 1, F.greatest(F.least(b, F.size(all)) - a, F.lit(0)))))), 1)
     tail = F.regexp_extract(F.col(f"document.{text_col}"), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z", 0)
     cut = F.when(spans.isNull(), F.col(f"document.{text_col}")).otherwise(F.concat(F.array_join(kept, ""), tail))
     return rows.select(*[cut.alias(c) if c == text_col else F.col(f"document.`{c}`") for c in docs.columns])

@@ -179,7 +179,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rooted = _rooted(store(rows.select("fingerprint").distinct(), "distinct-fingerprints"), max_bits)
     own = F.col(f"document.{id_col}")
     first = F.min(F.struct(own.isNull(), own.alias("id"), "at"))
-    kept = rows.select("fingerprint", "document", "at").join(rooted, "fingerprint").groupBy("root").agg(first.alias("first"))
+    # Copies of one text are reduced to their first inside each task, before the groups meet.
+    firsts = rows.groupBy("fingerprint").agg(first.alias("first"))
+    kept = firsts.join(rooted, "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
     return rows.join(kept.select("first.at"), "at", "left_semi").select("document.*")
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from refinery.llm.storage import hashed_sample, store
 from refinery.session import read_table
 
-# Labelled documents that the model is fitted on, drawn by a hash of their id, and words it may weigh.
+# Labelled documents that the model is fitted on, drawn by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-MODEL_WORDS = 1_000
+# Without a telling word all documents score alike, and no more than this.
+UNTOLD = 0.49
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^\n.!?]+[.!?]*")
@@ -75,7 +76,7 @@ def _telling_words(sample: DataFrame) -> list[str]:
         return []
     rated = store(words.select("word", ratio.alias("ratio")), "word-ratios")
     least = 2 * math.log(max(2, rated.count()))
-    return [r["word"] for r in rated.where(F.col("ratio") > least).orderBy(F.desc("ratio"), "word").limit(MODEL_WORDS).collect()]
+    return [r["word"] for r in rated.where(F.col("ratio") > least).orderBy(F.desc("ratio"), "word").collect()]
 
 
 def _fit(labels: np.ndarray, docs: np.ndarray, sentences: np.ndarray, words: np.ndarray, n_words: int,
@@ -109,8 +110,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                    label_col: str = "toxic", max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks 1 or 0.
 
-    About ``max_documents`` labelled ids take part, drawn by their hash. An id labelled both ways counts as 1; NULL ids and labels are left
-    out. Without labels of both kinds, every document scores the share of 1.
+    About ``max_documents`` labelled ids take part, drawn by their hash. An
+    id labelled both ways counts as 1; NULL ids and labels are left out, and
+    repeated rows count each time. If no word tells the labels apart, every
+    document scores the share of 1 among them, but never as toxic. Without
+    labels of both kinds, the empty table included, nothing tells a toxic
+    document, and all score 0.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
         "id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -129,25 +134,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     share = (labels_seen.sum() + 0.5) / (len(rows) + 1)
     bags = [(doc, s) for doc, sentences in enumerate(rows["sentences"]) for s in sentences]
     if not bags:
-        return ToxicityModel({}, 0.0, float(share))
+        return ToxicityModel({}, 0.0, min(float(share), UNTOLD) if 0 < labels_seen.sum() < len(rows) else 0.0)
     weights, bias, leak = _fit(
         labels_seen, np.array([doc for doc, _ in bags]),
         np.repeat(np.arange(len(bags)), [len(s) for _, s in bags]), np.concatenate([s for _, s in bags]), len(vocabulary))
     return ToxicityModel(dict(zip(vocabulary, weights.tolist())), bias, leak)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
-    """``docs`` with ``score_col``, the toxicity of each row's whole text, from 0 to 1.
-
-    Only the text is looked at. A NULL or empty text scores like any text
-    without a telling word.
-    """
+def toxicity_of(text: Column, model: ToxicityModel) -> Column:
+    """The toxicity of a whole text, from 0 to 1. A NULL or empty text scores like any without a telling word."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t or "") for t in texts], dtype="float64")
 
-    return docs.withColumn(score_col, score(F.col(text_col)))
+    return score(text)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """``docs`` with ``score_col``, see :func:`toxicity_of`; a column with this name is replaced."""
+    return docs.withColumn(score_col, toxicity_of(F.col(text_col), model))
 
 
 def toxic_sentences(docs: DataFrame, model: ToxicityModel, text_col: str = "text", sentences_col: str = "toxic_sentences",

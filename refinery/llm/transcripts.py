@@ -160,6 +160,11 @@ def parse_transcripts(rows: DataFrame, model: TranscriptModel, transcript_col: s
 
 
 def render_turns(rows: DataFrame, turns_col: str = "turns", chat_col: str = "chat") -> DataFrame:
-    """``rows`` with ``chat_col``: every turn as ``<|role|>``, its text and ``<|end|>``, each on lines of its own."""
-    turn = F.transform(turns_col, lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>\n")))
+    """``rows`` with ``chat_col``: every turn as ``<|role|>``, its text and ``<|end|>``, each on lines of its own.
+
+    A ``<|`` inside a text is written ``<||``, so no text can pass for a mark;
+    replacing every ``<||`` by ``<|`` gives the text back.
+    """
+    turn = F.transform(turns_col, lambda t: F.concat(
+        F.lit("<|"), t["role"], F.lit("|>\n"), F.replace(t["text"], F.lit("<|"), F.lit("<||")), F.lit("\n<|end|>\n")))
     return rows.withColumn(chat_col, F.array_join(turn, ""))

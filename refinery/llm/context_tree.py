@@ -346,9 +346,9 @@ def score_texts(docs: DataFrame, training: DataFrame, text_col: str = "text") ->
     # A part's number must not change between asking for values and using them, so it is stored.
     part = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.pandas_udf(_parts, "long")(F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long"))
     texts = store(docs.select(F.struct(*kept).alias("kept") if kept else F.lit(None).cast("string").alias("kept"),
-                              F.coalesce(text_col, F.lit("")).alias("text"), part.alias("part")), "texts-in-parts")
+                              F.coalesce(text_col, F.lit("")).alias("text"), part.alias("part")), "texts-in-parts", "zstd")
     # The texts ask for values only, so how often a cell occurs in them stays behind.
-    wanted = store(text_cells(texts).withColumn("n", F.array().cast("array<long>")), "wanted-cells")
+    wanted = store(text_cells(texts).withColumn("n", F.array().cast("array<long>")), "wanted-cells", "zstd")
     values = cell_values(text_cells(training.select(F.lit(TRAINING).cast("long").alias("part"), F.col(text_col).alias("text"))), wanted)
     numbers = ["score", "n_bytes", "n_tokens", "n_frequent", "frequent", "rare"]
     kinds = [pa.float64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.string())]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from refinery.session import run_dir
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
     The result no longer depends on the work that made it, so losing an
     executor costs a re-read and not a recomputation, and a table that is
-    used several times is computed once.
+    used several times is computed once. ``zstd`` makes texts smaller than the
+    default ``compression`` does, at some cost in time.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

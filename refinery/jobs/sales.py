@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import jobs
-from refinery.plans import market, price_model
+from refinery.plans import history, market, price_model
 from refinery.plans import property_sales as P
 from refinery.plans.merged_silver import MergedSilver
-from refinery.session import run_dir
+from refinery.session import read_table, run_dir
+
+CHANGES_TABLE = "sale_changes"
 
 
 def silver_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +45,16 @@ def sale_price_model(spark: SparkSession, data_dir: str, cutoff: str = price_mod
     return price_model.predicted_prices(jobs.snapshot(spark, data_dir), cutoff)
 
 
+def sale_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each sale with the time it held, kept as a table."""
+    return history.keep_history(read_table(spark, data_dir, CHANGES_TABLE))
+
+
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's reported sales and total changed afterwards, as late, corrected and withdrawn sales landed."""
+    return history.restatements(read_table(spark, data_dir, CHANGES_TABLE))
+
+
 # -- DuckDB statements of the results, over the input tables ------------------------------------------
 
 _CLEANED_LINES = jobs.silver_outcomes_sql(f"({jobs.landed_rows_sql('file_name', 'line_no')}) landed")
@@ -80,3 +92,27 @@ report AS (SELECT g.market, g.zipcode, m.month, count(*) FILTER (s.sold = m.mont
 SELECT zipcode, CAST(month AS DATE) AS month, n_sales, median_price,
        median_price / lag(median_price, 12) OVER (PARTITION BY market, zipcode ORDER BY month) - 1 AS yearly_change FROM report
 """
+
+_SAID = """
+said AS (SELECT id, "date", landed_at, CASE WHEN NOT withdrawn THEN {p: price, s: sqft_living, g: grade, z: zipcode} END AS content
+         FROM sale_changes QUALIFY row_number() OVER (PARTITION BY id, "date", landed_at ORDER BY change_id DESC) = 1)"""
+SALE_HISTORY_SQL = f"""
+WITH {_SAID},
+turns AS (SELECT * FROM said QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY id, "date" ORDER BY landed_at))
+SELECT id, "date", landed_at AS valid_from, valid_to, content.p AS price, content.s AS sqft_living, content.g AS grade, content.z AS zipcode
+FROM (SELECT *, lead(landed_at) OVER (PARTITION BY id, "date" ORDER BY landed_at) AS valid_to FROM turns) t WHERE content IS NOT NULL
+"""
+SALES_RESTATEMENT_SQL = f"""
+WITH {_SAID},
+months AS (SELECT DISTINCT date_trunc('month', "date") AS sale_month FROM sale_changes),
+span AS (SELECT max(date_trunc('month', landed_at)) + INTERVAL 1 MONTH AS last FROM sale_changes),
+grid AS (SELECT sale_month, unnest(generate_series(sale_month + INTERVAL 1 MONTH, last, INTERVAL 1 MONTH)) AS known_at FROM months, span),
+standing AS (SELECT g.sale_month, g.known_at, arg_max(s.content, s.landed_at) AS content, max(s.landed_at) AS at, s.id, s."date"
+             FROM grid g JOIN said s ON date_trunc('month', s."date") = g.sale_month AND s.landed_at < g.known_at
+             GROUP BY g.sale_month, g.known_at, s.id, s."date"),
+stood AS (SELECT st.sale_month, st.known_at, s.content FROM standing st JOIN said s ON s.id = st.id AND s."date" = st."date" AND s.landed_at = st.at
+          WHERE s.content IS NOT NULL)
+SELECT CAST(g.sale_month AS DATE) AS sale_month, CAST(g.known_at AS DATE) AS known_at, count(s.sale_month) AS n_sales,
+       coalesce(sum(s.content.p) FILTER (isfinite(s.content.p)), 0) AS total_price
+FROM grid g LEFT JOIN stood s ON s.sale_month = g.sale_month AND s.known_at = g.known_at GROUP BY ALL
+"""

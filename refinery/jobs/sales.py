@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refinery import jobs
 from refinery.plans import history, market, price_model
+from refinery.plans import linked_homes as links
 from refinery.plans import property_sales as P
 from refinery.plans.merged_silver import MergedSilver
 from refinery.session import read_table, run_dir
@@ -55,6 +56,11 @@ def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.restatements(read_table(spark, data_dir, CHANGES_TABLE))
 
 
+def linked_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home of every registered id, with homes that were entered under several ids found again."""
+    return links.linked_homes(read_table(spark, data_dir, "home_register"))
+
+
 # -- DuckDB statements of the results, over the input tables ------------------------------------------
 
 _CLEANED_LINES = jobs.silver_outcomes_sql(f"({jobs.landed_rows_sql('file_name', 'line_no')}) landed")
@@ -116,3 +122,15 @@ SELECT CAST(g.sale_month AS DATE) AS sale_month, CAST(g.known_at AS DATE) AS kno
        coalesce(sum(s.content.p) FILTER (isfinite(s.content.p)), 0) AS total_price
 FROM grid g LEFT JOIN stood s ON s.sale_month = g.sale_month AND s.known_at = g.known_at GROUP BY ALL
 """
+
+LINKED_HOMES_SQL = """
+WITH RECURSIVE r AS (SELECT id, lower(regexp_replace(house_number, '[^A-Za-z0-9]', '', 'g')) AS number,
+                            lower(regexp_replace(street, '[^A-Za-z0-9]', '', 'g')) AS street, lat, long FROM home_register
+                     WHERE isfinite(lat) AND isfinite(long)),
+links AS (SELECT a.id AS a, b.id AS b FROM r a JOIN r b ON a.number = b.number AND a.number <> '' AND a.street <> '' AND b.street <> ''
+          AND levenshtein(a.street, b.street) <= 2 AND round(2 * 6371000 * asin(sqrt(
+            pow(sin(radians(b.lat - a.lat) / 2), 2) + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.long - a.long) / 2), 2)))) <= 150),
+reached AS (SELECT id AS a, id AS b FROM home_register UNION SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a),
+homes AS (SELECT a AS id, min(b) AS home_id FROM reached GROUP BY a)
+SELECT id, home_id, count(*) OVER (PARTITION BY home_id) AS n_ids FROM homes
+"""

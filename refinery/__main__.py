@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from refinery.jobs import cleaning, landing, profiling, publishing
+from refinery.jobs import cleaning, landing, profiling, publishing, sales
 from refinery.session import build_session
 
-JOB_MODULES = (cleaning, profiling, landing, publishing)
+JOB_MODULES = (cleaning, profiling, landing, publishing, sales)
 
 
 def find_job(name: str):

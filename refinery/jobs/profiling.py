@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refinery import jobs
 from refinery.functions import text as X
-from refinery.operators import audit, clean, profile
+from refinery.operators import audit, clean, dependencies, profile
 from refinery.plans import property_sales as P
 
 # Price format classes, first match wins: point decimal, then comma decimal.
@@ -156,6 +156,11 @@ def audit_year_order(spark: SparkSession, data_dir: str) -> DataFrame:
     ], keep=["id", "date", "yr_built", "yr_renovated"])
 
 
+def column_dependencies(spark: SparkSession, data_dir: str, max_columns: int = 2) -> DataFrame:
+    """Columns of stored silver that follow from at most ``max_columns`` others: keys, redundant columns and kept rules."""
+    return dependencies.column_dependencies(jobs.snapshot(spark, data_dir), max_columns)
+
+
 # -- DuckDB statements of the results, over the input tables ------------------------------------------
 
 _S = f"({jobs.STRIPPED_RAW_SQL}) s"

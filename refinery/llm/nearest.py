@@ -4,7 +4,9 @@ On a bounded sample, a graph links every vector to its nearest neighbours and
 is cut into parts of equal size that keep neighbours together. A small
 classifier then learns the part of a vector from the vector alone. It places
 every vector of the table in its likeliest part and sends each query to its
-several likeliest parts, where all members are ranked exactly.
+several likeliest parts, where all members are ranked exactly. How many parts
+a query searches follows from the recall that held-out vectors of the sample
+reach, so vectors with clear clusters take few and those without take many.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from refinery.session import read_table
 TOP = 20
 # About how many vectors the partition is learned from, drawn by a hash of their id.
 SAMPLE_ROWS = 8_000
-PARTS = 32
-PROBES = 24
+PARTS = 64
+# Share of a query's true neighbours that the searched parts should hold.
+RECALL = 0.94
 # Most rows of either side that meet in one task at a time.
 BLOCK_ROWS = 20_000
 GRAPH_NEIGHBOURS = 10
@@ -119,6 +122,32 @@ def fit_router(vectors: np.ndarray, parts: int = PARTS, width: int = 64, steps:
     return Router(*params)
 
 
+def parts_to_search(router: Router, queries: np.ndarray, others: np.ndarray, near: int, recall: float) -> int:
+    """How many of its likeliest parts a query must search to meet ``recall`` of its ``near`` nearest ``others``."""
+    n_parts = len(router.out_bias)
+    if n_parts == 1:
+        return 1
+    nearest = np.argpartition(-(queries @ others.T), near - 1, axis=1)[:, :near]
+    place = np.argsort(np.argsort(-router.rate(queries), axis=1, kind="stable"), axis=1)
+    needed = np.take_along_axis(place, router.rate(others).argmax(axis=1)[nearest], axis=1)
+    met = np.cumsum(np.bincount(needed.ravel(), minlength=n_parts)) / needed.size
+    return int(np.searchsorted(met, recall)) + 1
+
+
+def fit_search(sample: np.ndarray, rows: int, top: int = TOP, parts: int = PARTS, recall: float = RECALL) -> tuple[Router, int]:
+    """A router learned from four fifths of the sample, and how many parts to search, measured on the last fifth.
+
+    ``rows`` is the size of the sampled table. A share of the table holds the
+    same share of a vector's ``top`` neighbours, so that many of the sample's
+    count. Equal vectors count once.
+    """
+    distinct = np.unique(sample, axis=0)
+    held_out = np.arange(len(distinct)) % 5 == 0
+    router = fit_router(distinct[~held_out], parts)
+    near = min(max(1, round(top * len(sample) / rows)), max(1, np.count_nonzero(~held_out)))
+    return router, parts_to_search(router, distinct[held_out], distinct[~held_out], near, recall)
+
+
 def usable_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``id`` and ``vector`` of the rows that can take part.
 
@@ -155,13 +184,14 @@ def _best(queries: pd.DataFrame, members: pd.DataFrame, top: int) -> pd.DataFram
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: str = "embedding", top: int = TOP,
-                       parts: int = PARTS, probes: int = PROBES, sample_rows: int = SAMPLE_ROWS,
+                       parts: int = PARTS, recall: float = RECALL, sample_rows: int = SAMPLE_ROWS,
                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest other rows.
 
     ``is_query`` picks the queries by ``id_col``; every usable row (see
     :func:`usable_vectors`) is a candidate for every other. The score is the
-    inner product in double precision, and ties go to the smaller id. Rows
+    inner product in double precision, and ties go to the smaller id. About
+    ``recall`` of the true neighbours are found, at least. Rows
     whose vectors differ in length from most of the sample take no part.
     Parts and queries beyond ``block_rows`` are dealt into blocks that meet
     one by one, so no task holds a whole part. Without usable rows the result
@@ -174,7 +204,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, id_col: str = "vec_id"
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = int(sample.map(len).mode()[0])
-    router = fit_router(_matrix(sample[sample.map(len) == size]), parts)
+    router, probes = fit_search(_matrix(sample[sample.map(len) == size]), usable.count(), top, parts, recall)
     n_parts = len(router.out_bias)
 
     @F.pandas_udf("array<int>")

@@ -6,6 +6,8 @@ empty line before it, a closing question mark, its length - and its hidden
 states say whose line it is and whether it starts a turn. The Viterbi path
 gives the roles, also where a marker is missing or is ordinary text. The
 model's probabilities are counted from transcripts whose roles are known.
+Speaker markers, which grow with the corpus, stay in a table; each transcript
+meets only its own.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ from itertools import product
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.storage import store
+
 ROLES = ("system", "user", "assistant")
 # A role's first line of a turn, and its further lines.
 STATES = tuple(product(ROLES, (True, False)))
@@ -30,10 +34,11 @@ _MARKER = re.compile(r"[ \t]*[#*\[<(]*[ \t]*([^\W\d_]+(?: [^\W\d_]+){0,2})[ \t]*
 
 
 class Line(NamedTuple):
-    """A non-empty line: its text, the text without a marker, its features, and the blank lines before it."""
+    """A non-empty line: its text, the text without a marker, the marker's words, its features, and the blank lines before it."""
 
     text: str
     body: str
+    marker: str
     features: tuple[str, ...]
     blank: tuple[str, ...] = ()
 
@@ -48,26 +53,32 @@ def read_lines(transcript: str | None) -> list[Line]:
             continue
         marker = _MARKER.match(text)
         name = marker[1].lower() if marker else ""
-        features = (f"marker={name}", f"gap={gap}", f"question={text.rstrip().endswith('?')}", f"length={len(text).bit_length()}")
-        lines.append(Line(text, text[marker.end():] if marker else text, features, tuple(blank)))
+        features = (f"gap={gap}", f"question={text.rstrip().endswith('?')}", f"length={len(text).bit_length()}")
+        lines.append(Line(text, text[marker.end():] if marker else text, name, features, tuple(blank)))
         gap, blank = False, []
     return lines
 
 
-class TranscriptModel(NamedTuple):
-    """Log probabilities: of states after a state (or at the start, None), and of features in a state."""
+class LineModel(NamedTuple):
+    """Log probabilities: of states after a state (or at the start, None), and of features in a state.
+
+    Those of markers that name a speaker are passed in as ``speakers``: six
+    for each marker, one per state.
+    """
 
     steps: dict[tuple[int | None, int], float]
     features: dict[tuple[int, str], float]
     unseen: dict[tuple[int, str], float]
-    markers: frozenset[str]
+    unmarked: list[float]
+    other_marker: list[float]
 
-    def path(self, lines: list[Line]) -> list[int]:
+    def path(self, lines: list[Line], speakers: dict[str, list[float]]) -> list[int]:
         """The likeliest states of all lines together."""
         best: list[float] = []
         came: list[list[int]] = []
         for line in lines:
-            seen = [sum(self.features.get((s, f), self.unseen[s, f.partition("=")[0]]) for f in line.features)
+            marked = speakers.get(line.marker, self.other_marker) if line.marker else self.unmarked
+            seen = [marked[s] + sum(self.features.get((s, f), self.unseen[s, f.partition("=")[0]]) for f in line.features)
                     for s in range(len(STATES))]
             if not best:
                 best = [self.steps[None, s] + seen[s] for s in range(len(STATES))]
@@ -80,14 +91,14 @@ class TranscriptModel(NamedTuple):
             path.append(back[path[-1]])
         return path[::-1]
 
-    def turns(self, transcript: str | None) -> list[tuple[str, str]]:
+    def turns(self, transcript: str | None, speakers: dict[str, list[float]]) -> list[tuple[str, str]]:
         """Role and text of each turn, speaker markers removed."""
         turns: list[tuple[str, list[str]]] = []
         lines = read_lines(transcript)
-        for line, state in zip(lines, self.path(lines)):
+        for line, state in zip(lines, self.path(lines, speakers)):
             role, starts = STATES[state]
             if starts or not turns or turns[-1][0] != role:
-                marked = line.features[0].partition("=")[2] in self.markers
+                marked = line.marker in speakers
                 turns.append((role, [line.body] if marked and line.body.strip() else [] if marked else [line.text]))
             else:
                 # Blank lines inside a turn are paragraphs; those around it are not its text.
@@ -95,6 +106,13 @@ class TranscriptModel(NamedTuple):
         return [(role, "\n".join(text)) for role, text in turns]
 
 
+class TranscriptModel(NamedTuple):
+    """The model of lines, and a table of every ``marker`` that names a speaker with its log probability in each state."""
+
+    lines: LineModel
+    speakers: DataFrame
+
+
 def train_transcripts(known: DataFrame, turns_col: str = "turns", transcript_col: str = "transcript", smoothing: float = 0.1) -> TranscriptModel:
     """Count a model from transcripts whose turns are known.
 
@@ -113,50 +131,72 @@ def train_transcripts(known: DataFrame, turns_col: str = "turns", transcript_col
             if labels is not None and len(labels) == len(lines):
                 for line, label in zip(lines, labels):
                     state = STATES.index((label["role"], bool(label["starts"])))
-                    found += [f"{before}>{state}", *(f"{state} {f}" for f in line.features)]
+                    found += [f"{before}>{state}", *(f"{state} {f}" for f in (f"marker={line.marker}", *line.features))]
                     before = state
             out.append(found)
         return pd.Series(out, dtype=object)
 
-    counted = known.select(F.explode(events(transcript_col, turns_col)).alias("event")).groupBy("event").count()
-    state, marker = F.substring_index("event", " ", 1), F.regexp_extract("event", "^[0-9]+ marker=(.+)$", 1)
-    first = state.isin(*[str(i) for i, (_, starts) in enumerate(STATES) if starts])
-    named = counted.where(marker != "").groupBy(marker).agg(
-        ((F.sum("count") > 1) & (F.sum(F.when(first, F.col("count")).otherwise(-F.col("count"))) > 0)).alias("speaker"),
-        F.collect_list(F.struct("event", "count")).alias("own")).select("speaker", F.inline("own"))
-    pooled = named.select(F.when(F.col("speaker"), F.col("event")).otherwise(F.concat(state, F.lit(" marker=?"))).alias("event"), "count")
-    counts = {r["event"]: r["n"] for r in counted.where(marker == "").unionByName(pooled).groupBy("event").agg(F.sum("count").alias("n")).collect()}
     states = range(len(STATES))
-    steps = {}
+    counted = store(known.select(F.explode(events(transcript_col, turns_col)).alias("event")).groupBy("event").count(), "line-events")
+    marker = F.regexp_extract("event", "^[0-9]+ marker=(.+)$", 1)
+    # Counts of each marker by state, NULL where it never stood.
+    named = counted.where(marker != "").groupBy(marker.alias("marker")).agg(
+        *[F.sum(F.when(F.col("event").startswith(f"{s} "), F.col("count"))).alias(f"n{s}") for s in states])
+
+    def total(starts: bool) -> Column:
+        return sum((F.coalesce(f"n{s}", F.lit(0)) for s in states if STATES[s][1] == starts), F.lit(0))
+
+    # A marker names a speaker if it mostly stands where turns start.
+    named = store(named.withColumn("speaker", (total(True) > total(False)) & (total(True) + total(False) > 1)), "markers")
+    own, other = F.col("speaker"), ~F.col("speaker")
+    sums = named.agg(*[F.coalesce(x, F.lit(0)).alias(f"{name}{s}") for s in states for name, x in (
+        ("own", F.sum(F.when(own, F.col(f"n{s}")))), ("kinds", F.count(F.when(own, F.col(f"n{s}")))),
+        ("others", F.sum(F.when(other, F.col(f"n{s}")))))]).first()
+    # What is left is few, whatever the corpus: steps between states, and short lists of features.
+    counts = {r["event"]: r["count"] for r in counted.where(marker == "").collect()}
+    steps, features, unseen = {}, {}, {}
     for before in (None, *states):
         n = [counts.get(f"{before}>{s}", 0) + smoothing for s in states]
         steps |= {(before, s): math.log(n[s] / sum(n)) for s in states}
-    features, unseen, speakers = {}, {}, {}
-    for kind, s in product(("marker", "gap", "question", "length"), states):
-        own = {e.partition(" ")[2]: n for e, n in counts.items() if e.startswith(f"{s} {kind}=")}
-        others = own.pop("marker=?", 0)
-        total = sum(own.values()) + others + smoothing * (len(own) + 1)
-        features |= {(s, f): math.log((n + smoothing) / total) for f, n in own.items()}
-        unseen[s, kind] = math.log((others + smoothing) / total)
-        if kind == "marker":
-            for f, n in own.items():
-                speakers.setdefault(f.partition("=")[2], [0, 0])[STATES[s][1]] += n
-    # A marker names a speaker if it mostly stands where turns start.
-    return TranscriptModel(steps, features, unseen, frozenset(m for m, (inside, first) in speakers.items() if m and first > inside))
+    for kind, s in product(("gap", "question", "length"), states):
+        seen = {e.partition(" ")[2]: n for e, n in counts.items() if e.startswith(f"{s} {kind}=")}
+        all_seen = sum(seen.values()) + smoothing * (len(seen) + 1)
+        features |= {(s, f): math.log((n + smoothing) / all_seen) for f, n in seen.items()}
+        unseen[s, kind] = math.log(smoothing / all_seen)
+    bare = [counts.get(f"{s} marker=", 0) for s in states]
+    marks = [sums[f"own{s}"] + sums[f"others{s}"] + bare[s] + smoothing * (sums[f"kinds{s}"] + 2) for s in states]
+    other_marker = [math.log((sums[f"others{s}"] + smoothing) / marks[s]) for s in states]
+    unmarked = [math.log((bare[s] + smoothing) / marks[s]) for s in states]
+    speakers = named.where("speaker").select("marker", F.array(*[
+        F.coalesce(F.log((F.col(f"n{s}") + smoothing) / marks[s]), F.lit(other_marker[s])) for s in states]).alias("scores"))
+    return TranscriptModel(LineModel(steps, features, unseen, unmarked, other_marker), speakers)
 
 
 def parse_transcripts(rows: DataFrame, model: TranscriptModel, transcript_col: str = "transcript", turns_col: str = "turns") -> DataFrame:
     """``rows`` with ``turns_col``: role and text of each turn of the transcript, in order.
 
-    Rows are independent. A NULL transcript, or one of empty lines, has no turns.
+    Rows are independent. A NULL transcript, or one of empty lines, has no
+    turns. A column named ``turns_col`` is replaced. The speaker markers of a
+    transcript are joined to it, so no task holds those of all transcripts.
     """
+    lines = model.lines
 
-    @F.pandas_udf(TURNS)
-    def parse(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for transcripts in batches:
-            yield pd.Series([[{"role": r, "text": t} for r, t in model.turns(x)] for x in transcripts], dtype=object)
+    @F.pandas_udf("array<string>")
+    def markers(transcripts: pd.Series) -> pd.Series:
+        return pd.Series([sorted({line.marker for line in read_lines(x)} - {""}) for x in transcripts], dtype=object)
 
-    return rows.withColumn(turns_col, parse(F.col(transcript_col)))
+    @F.pandas_udf(TURNS)
+    def parse(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for transcripts, speakers in batches:
+            yield pd.Series([[{"role": r, "text": t} for r, t in lines.turns(x, {m["marker"]: m["scores"] for m in own} if own is not None else {})]
+                             for x, own in zip(transcripts, speakers)], dtype=object)
+
+    said = F.col(transcript_col)
+    packed = rows.select(F.sha2(said, 256).alias("digest"), said.alias("said"), F.struct(*[c for c in rows.columns if c != turns_col]).alias("row"))
+    # Copies of a transcript share one digest, and so one list of markers.
+    found = packed.select("digest", F.explode(markers("said")).alias("marker")).distinct().join(model.speakers, "marker")
+    own = found.groupBy("digest").agg(F.collect_list(F.struct("marker", "scores")).alias("speakers"))
+    return packed.join(own, "digest", "left").select("row.*", parse("said", "speakers").alias(turns_col))
 
 
 def render_turns(rows: DataFrame, turns_col: str = "turns", chat_col: str = "chat") -> DataFrame:

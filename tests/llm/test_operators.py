@@ -207,13 +207,21 @@ def test_transcript_roles_are_recovered(spark, monkeypatch):
     labels = [("user", True), ("user", False), ("assistant", True), ("user", True), ("assistant", True)]
     known = spark.createDataFrame([(chat(i), labels) for i in range(30)], "transcript string, turns array<struct<role:string,starts:boolean>>")
     model = transcripts.train_transcripts(known)
-    assert model.turns(chat(99)) == [("user", "question 99?\nmore words"), ("assistant", "answer 99."), ("user", "thanks 99"), ("assistant", "bye")]
-    assert model.turns(None) == []
+    # Copies, no text, and columns named like those of the parser.
+    rows = spark.createDataFrame([(1, chat(99), "a"), (2, chat(99), "b"), (3, None, "c"), (4, "\n \n", "d"), (5, "plain", "e")],
+                                 "digest int, transcript string, speakers string")
+    parsed = transcripts.parse_transcripts(rows, model)
+    assert parsed.columns == ["digest", "transcript", "speakers", "turns"]
+    found = {r["digest"]: (r["speakers"], [tuple(t) for t in r["turns"]]) for r in parsed.collect()}
+    turns = [("user", "question 99?\nmore words"), ("assistant", "answer 99."), ("user", "thanks 99"), ("assistant", "bye")]
+    assert found == {1: ("a", turns), 2: ("b", turns), 3: ("c", []), 4: ("d", []), 5: ("e", [(found[5][1][0][0], "plain")])}
+    assert transcripts.parse_transcripts(rows.where("false"), transcripts.train_transcripts(known.where("false"))).count() == 0
     # Made-up chat whose first turn has two paragraphs.
     lines = transcripts.read_lines("User: one\n\ntwo\n\nAssistant: three")
     states = [transcripts.STATES.index(s) for s in (("user", True), ("user", False), ("assistant", True))]
-    monkeypatch.setattr(transcripts.TranscriptModel, "path", lambda self, lines: states)
-    assert len(lines) == 3 and model.turns("User: one\n\ntwo\n\nAssistant: three") == [("user", "one\n\ntwo"), ("assistant", "three")]
+    monkeypatch.setattr(transcripts.LineModel, "path", lambda self, lines, speakers: states)
+    speakers = {r["marker"]: r["scores"] for r in model.speakers.collect()}
+    assert len(lines) == 3 and model.lines.turns("User: one\n\ntwo\n\nAssistant: three", speakers) == [("user", "one\n\ntwo"), ("assistant", "three")]
 
 
 def test_rare_speaker_markers_are_kept(spark):
@@ -221,4 +229,4 @@ def test_rare_speaker_markers_are_kept(spark):
     names = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(6000)]
     rows = [("\n".join(f"{n}: yes" for n in names[i: i + 100]), [("user", True)] * 100) for i in range(0, 6000, 100)] * 2
     known = spark.createDataFrame(rows, "transcript string, turns array<struct<role:string,starts:boolean>>")
-    assert transcripts.train_transcripts(known).markers == set(names)
+    assert {r["marker"] for r in transcripts.train_transcripts(known).speakers.collect()} == set(names)

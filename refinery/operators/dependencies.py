@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable
-from itertools import combinations
+from collections.abc import Iterable, Sequence, Sized
+from itertools import combinations, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ from refinery.functions import text as X
 
 # Rows, counted once per column set, that the search reads to rule sets out before it reads the whole table.
 TRIAL_ROWS = 500_000
+# Columns asked about at once for one column set, so that each has two bits of a number at least.
+MOST_ASKED = 31
+
+# Column sets and the columns that may follow from each, by position.
+Open = dict[tuple[int, ...], set[int]]
 
 
 def column_dependencies(df: DataFrame, max_columns: int = 2, trial_rows: int = TRIAL_ROWS) -> DataFrame:
@@ -31,9 +36,11 @@ def column_dependencies(df: DataFrame, max_columns: int = 2, trial_rows: int = T
     exception rules a dependency out for good, which is the fate of most. The
     rest is then checked on all rows, so the result is exact. Only one row per column set reaches the driver.
 
-    Groups are told apart by 128-bit and their cells by 64-bit hashes, merged
-    inside each task before the shuffle, so a value that most rows share needs
-    no task of its own.
+    Groups are told apart by 128-bit hashes. A group moves as a few numbers,
+    however many columns are asked about: a 64-bit hash over all of them tells
+    whether its rows agree, and a few bits of each column tell which one breaks
+    the rule. Groups are merged inside each task before the shuffle, so a value
+    that most rows share needs no task of its own.
     """
     names = sorted(df.columns)
     hashes = df.select(_hashes(names, 1).alias("cells"), _hashes(names, 2).alias("more"))
@@ -47,12 +54,14 @@ def column_dependencies(df: DataFrame, max_columns: int = 2, trial_rows: int = T
             dependents = set(range(len(names))) - set(columns) - known
             if dependents and not known & set(columns):
                 open_[columns] = dependents
-        budget = trial_rows
+        budget, turns = trial_rows, count()
         while (one_in := n_rows * len(open_) // budget) > 1:
-            open_ = _without_exception(hashes, open_, one_in)
+            kept, broken = _without_exception(hashes, open_, next(turns), one_in)
+            open_ = {columns: kept.get(columns, set()) | broken.get(columns, set()) for columns in open_ if columns in kept or columns in broken}
             budget *= 8
-        open_ = _without_exception(hashes, open_)
-        found += [(frozenset(columns), dependent) for columns, dependents in open_.items() for dependent in dependents]
+        while open_:
+            kept, open_ = _without_exception(hashes, open_, next(turns))
+            found += [(frozenset(columns), dependent) for columns, dependents in kept.items() for dependent in dependents]
     rows = [(",".join(names[c] for c in sorted(part)), names[dependent]) for part, dependent in found]
     return df.sparkSession.createDataFrame(rows, "determinant string, dependent string")
 
@@ -61,22 +70,51 @@ def _hashes(names: Iterable[str], seed: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(seed), X.col(c)) for c in names])
 
 
-def _without_exception(hashes: DataFrame, open_: dict[tuple[int, ...], Collection[int]], one_in: int = 1) -> dict[tuple[int, ...], set[int]]:
-    """The dependencies among ``open_`` that no group of agreeing rows breaks; one in ``one_in`` groups is read."""
-    if not open_:
-        return {}
-    sets = F.from_json(F.lit(json.dumps(list(open_))), "array<array<int>>")
+def _without_exception(hashes: DataFrame, open_: Open, turn: int, one_in: int = 1) -> tuple[Open, Open]:
+    """The dependencies among ``open_`` that no group of agreeing rows was seen to break; one in ``one_in`` groups is read.
+
+    The first part holds the column sets whose groups agree in all columns
+    asked about. Those of the second part have exceptions, and the few bits
+    compared for each column may have missed some, so what is left of them
+    must be asked again. Each ``turn`` compares other bits.
+    """
+    asked = [(columns, sorted(dependents)[at: at + MOST_ASKED]) for columns, dependents in open_.items() for at in range(0, len(dependents), MOST_ASKED)]
+    groups = _groups(hashes, asked, turn, one_in)
+    seen = {r["n"]: r for r in groups.groupBy("n").agg(F.bool_or("broken").alias("broken"), F.bit_or("differ").alias("differ")).collect()}
+    kept, broken = {}, {}
+    for n, (columns, dependents) in enumerate(asked):
+        # A set of which no group was read has no exception.
+        differ, bits = seen[n]["differ"] if n in seen else 0, _bits(dependents)
+        left = {c for i, c in enumerate(reversed(dependents)) if not (differ >> i * bits) % (1 << bits)}
+        if left:
+            part = broken if n in seen and seen[n]["broken"] else kept
+            part[columns] = part.get(columns, set()) | left
+    return kept, broken
+
+
+def _bits(dependents: Sized) -> int:
+    """Bits of each dependent column that fit into one number."""
+    return 62 // len(dependents)
+
+
+def _groups(hashes: DataFrame, asked: Sequence[tuple[tuple[int, ...], list[int]]], turn: int, one_in: int) -> DataFrame:
+    """Per column set in ``asked`` and group of agreeing rows: whether its rows disagree in a dependent column, and in which bits."""
+    questions = F.from_json(
+        F.lit(json.dumps([{"n": n, "columns": columns, "dependents": dependents, "base": 1 << _bits(dependents)}
+                          for n, (columns, dependents) in enumerate(asked)])),
+        "array<struct<n: int, columns: array<int>, dependents: array<int>, base: bigint>>")
     if one_in > 1:
-        sets = F.filter(sets, lambda columns: F.pmod(_key("cells", columns), F.lit(one_in)) == 0)
-    keys = F.transform(sets, lambda columns: F.struct(columns.alias("columns"), _key("cells", columns).alias("k1"), _key("more", columns).alias("k2")))
-    asked = sorted(set().union(*open_.values()))
-    groups = hashes.select("cells", F.inline(keys)).groupBy("columns", "k1", "k2").agg(
-        *[F.min(F.col("cells")[c]).alias(f"min{c}") for c in asked], *[F.max(F.col("cells")[c]).alias(f"max{c}") for c in asked])
-    kept = groups.groupBy("columns").agg(*[F.bool_and(F.col(f"min{c}") == F.col(f"max{c}")).alias(f"holds{c}") for c in asked]).collect()
-    holds = {tuple(r["columns"]): {c for c in asked if r[f"holds{c}"]} for r in kept}
-    # A set of which no group was read has no exception.
-    left = {columns: set(dependents) & holds.get(columns, set(asked)) for columns, dependents in open_.items()}
-    return {columns: dependents for columns, dependents in left.items() if dependents}
+        questions = F.filter(questions, lambda q: F.pmod(_key("cells", q["columns"]), F.lit(one_in)) == 0)
+
+    def some_bits(q: Column) -> Column:
+        return F.aggregate(q["dependents"], F.lit(0).cast("bigint"), lambda before, c: before * q["base"] + F.shiftrightunsigned(
+            F.get(F.col("cells"), c), turn % 64).bitwiseAND(q["base"] - 1))
+
+    rows = hashes.select(F.inline(F.transform(questions, lambda q: F.struct(
+        q["n"].alias("n"), _key("cells", q["columns"]).alias("k1"), _key("more", q["columns"]).alias("k2"),
+        _key("cells", q["dependents"]).alias("all"), some_bits(q).alias("some")))))
+    return rows.groupBy("n", "k1", "k2").agg(
+        (F.min("all") != F.max("all")).alias("broken"), F.bit_or("some").bitwiseXOR(F.bit_and("some")).alias("differ"))
 
 
 def _key(hashes: str, columns: Column) -> Column:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from refinery.operators import dependencies
 from refinery.operators.dependencies import column_dependencies
 
 COLUMNS = ["b", "a", "odd, name", "d", "e"]
@@ -65,3 +66,20 @@ def test_three_columns_and_a_single_exception(spark):
 
 def test_every_column_of_an_empty_table_is_constant(spark):
     assert _found(spark, []) == sorted(("", c) for c in COLUMNS)
+
+
+def test_groups_are_as_wide_for_many_columns_as_for_one(spark):
+    hashes = spark.range(4).selectExpr("transform(sequence(0, 24), c -> xxhash64(c, id)) AS cells").selectExpr("cells", "cells AS more")
+    one, many = (dependencies._groups(hashes, [((0,), dependents)], 0, 1) for dependents in ([1], list(range(1, 25))))
+    assert one.schema == many.schema and len(many.columns) == 5
+    assert {r["broken"] for r in many.collect()} == {False}
+
+
+def test_more_columns_than_fit_into_one_number(spark):
+    names = [f"c{i:02}" for i in range(70)]
+    # Columns up to c39 follow from c00, save c05 and c35, which break the rule in one row of a thousand.
+    df = spark.range(1000).selectExpr(*[
+        f"CASE WHEN {i} >= 40 THEN hash(id, {i}) WHEN {i} IN (5, 35) AND id = 777 THEN -1 ELSE id % 100 * {i + 1} END AS {c}" for i, c in enumerate(names)])
+    for trial_rows in (500_000, 100):
+        found = {r["dependent"] for r in column_dependencies(df, 1, trial_rows).collect() if r["determinant"] == "c00"}
+        assert found == {c for i, c in enumerate(names) if 0 < i < 40 and i not in (5, 35)}

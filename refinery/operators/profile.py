@@ -97,14 +97,29 @@ def cardinality_estimate(df: DataFrame, columns: Sequence[str] | None = None,
         "column_name", F.coalesce(F.col("estimated_distinct"), F.lit(0.0)).alias("estimated_distinct"))
 
 
+def _row_hashes(names: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row, ``k1`` and ``k2``. Each cell is hashed by itself, so that a NULL keeps its place."""
+    return [F.xxhash64(*[F.xxhash64(F.lit(seed), X.col(c)) for c in names]).alias(f"k{seed}") for seed in (1, 2)]
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """The hashes ``k1`` and ``k2`` that occur more than once. Copies are merged inside each task before the shuffle."""
+    return rows.groupBy("k1", "k2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > F.lit(1)).select("k1", "k2")
+
+
 def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, count_col: str = "n") -> DataFrame:
     """Each distinct full row that occurs more than once, with its number of copies.
 
-    NULL equals NULL. Copies are merged by the partial aggregate inside each
-    task before the shuffle, so a row repeated a billion times moves once per task.
+    NULL equals NULL. Rows are first counted by a 128-bit hash, so that a task
+    remembers a few bytes of each row and not its cells. Only rows whose hash
+    occurs again are then compared in full, which keeps the result exact.
     """
     names = list(df.columns if columns is None else columns)
-    return (df.groupBy(*[X.col(c) for c in names])
+    hashes = _row_hashes(names)
+    # The repeated hashes are the smaller side: held in memory, they let the rows stream past unsorted.
+    repeated = _repeated(df.select(*hashes)).hint("shuffle_hash")
+    rows = df.select(F.struct(*[X.col(c) for c in names]).alias("row"), *hashes).join(repeated, ["k1", "k2"], "left_semi")
+    return (rows.select("row.*").groupBy(*[X.col(c) for c in names])
             .agg(F.count(F.lit(1)).alias(count_col))
             .where(F.col(count_col) > F.lit(1)))
 

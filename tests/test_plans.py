@@ -54,3 +54,9 @@ def test_band_counts_clean_once(spark, sf_small):
     plan = _plan(cleaning.silver_band_counts(spark, sf_small))
     below = plan[plan.index("partial_count"):]
     assert "+- Filter" in plan and "+- Filter" not in below
+
+
+def test_duplicate_rows_are_first_counted_by_hash(spark, sf_small):
+    plan = _plan(profiling.audit_duplicate_rows(spark, sf_small))
+    # Cells are grouped above the join only, which few rows pass.
+    assert plan.rindex("HashAggregate(keys=[id") < plan.index("LeftSemi") < plan.index("HashAggregate(keys=[k1")

@@ -125,8 +125,9 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None, count_co
 
 
 def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row: the number of distinct full rows that occur two or more times."""
-    return duplicate_rows(df, columns).agg(F.count(F.lit(1)).alias("n_groups"))
+    """One row: the number of distinct full rows that occur two or more times, told apart by 128-bit hashes."""
+    names = list(df.columns if columns is None else columns)
+    return _repeated(df.select(*_row_hashes(names))).agg(F.count(F.lit(1)).alias("n_groups"))
 
 
 def format_label(c: Column, classes: Sequence[tuple[str, str]], otherwise: str) -> Column:

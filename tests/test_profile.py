@@ -73,3 +73,10 @@ def test_audit_helpers(spark):
     assert [tuple(r) for r in cells] == [("v", "-5")]
     m = audit.pattern_matrix(df, ["v"], X.DIGITS_ONLY).collect()
     assert [tuple(r) for r in m] == [(False,)]
+
+
+def test_repeated_rows_keep_the_place_of_nulls(spark):
+    rows = [("x", None), (None, "x"), (None, None), ("", None), ("x", None), (None, None), (None, None), ("X", None)]
+    df = spark.createDataFrame(rows, "k1 string, `odd, name` string")
+    assert {tuple(r) for r in profile.duplicate_rows(df).collect()} == {("x", None, 2), (None, None, 3)}
+    assert profile.duplicate_groups(df).first()[0] == 2
